@@ -25,7 +25,7 @@ _PERIOD = re.compile(r"^(\d+)(d|mo|y)$")
 def local_date(bar_date: Column | str) -> Column:
     """The calendar date at the start of a vendor bar date string; NULL if absent or unreadable."""
     c = F.col(bar_date) if isinstance(bar_date, str) else bar_date
-    return F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
 
 
 def parse_period(period: str) -> tuple[int, str]:
