@@ -146,3 +146,8 @@ PRICE_COLUMNS = {"open": "open_price", "high": "high_price", "low": "low_price",
 
 # The seven columns a price load writes, in order.
 PRICE_ROW_COLUMNS = ["stock_id", "trade_date", "open_price", "high_price", "low_price", "close_price", "volume"]
+
+
+def with_column(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
+    """A copy of a schema with one more nullable column (StructType.add would change the original)."""
+    return T.StructType([*schema.fields, T.StructField(name, dtype, True)])
