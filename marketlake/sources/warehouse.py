@@ -36,10 +36,11 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, base_tables: tuple[str, ...] = ("sectors", "stocks", "daily_prices")):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
+        self.base_tables = set(base_tables) if base else set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -54,7 +55,7 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """All stored rows of a table: the snapshot's (if any) and this folder's."""
         paths = [self.path(name)]
-        if self.base is not None:
+        if name in self.base_tables:
             paths.insert(0, table_path(self.base, name))
         return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
