@@ -129,3 +129,31 @@ def stocks_without_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_active_stocks(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     t = Tables(spark, tables_dir)
     return A.stale_active_stocks(t.daily_prices, t.stocks, days)
+
+
+def correlated_stock_groups(spark: SparkSession, tables_dir: str, min_days: int = 60, min_corr: float = 0.8) -> DataFrame:
+    from marketlake.operators import market_models as MM
+
+    t = Tables(spark, tables_dir)
+    return MM.correlated_groups(t.daily_prices, t.stocks, min_days, min_corr)
+
+
+def stock_return_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    from marketlake.operators import market_models as MM
+
+    t = Tables(spark, tables_dir)
+    return MM.return_clusters(t.daily_prices, t.stocks, k)
+
+
+def sector_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketlake.operators import market_models as MM
+
+    t = Tables(spark, tables_dir)
+    return MM.suggest_sectors(t.daily_prices, t.stocks, t.sectors)
+
+
+def learned_volume_anomalies(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:
+    from marketlake.operators import market_models as MM
+
+    t = Tables(spark, tables_dir)
+    return MM.volume_model_anomalies(t.daily_prices, t.stocks, z)
