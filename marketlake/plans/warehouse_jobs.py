@@ -73,7 +73,7 @@ def load_dimensions(spark: SparkSession, tables_dir: str, load_time: dt.datetime
     """
     load_time = load_time or dt.datetime.now().replace(microsecond=0)
     run = new_run_dir(spark, "dimension-load")
-    wh = Warehouse(spark, f"{run}/warehouse", base=tables_dir).create()
+    wh = Warehouse(spark, f"{run}/warehouse", base=tables_dir)
     listing = Tables(spark, tables_dir).listing_feed
     fresh, rejected = D.new_listings(listing, wh.table("stocks"))
     rejected.write.parquet(f"{run}/rejected")
@@ -99,7 +99,7 @@ def load_financials(spark: SparkSession, tables_dir: str, load_time: dt.datetime
     """
     load_time = load_time or dt.datetime.now().replace(microsecond=0)
     run = new_run_dir(spark, "financials-load")
-    wh = Warehouse(spark, f"{run}/warehouse", base=tables_dir).create()
+    wh = Warehouse(spark, f"{run}/warehouse", base=tables_dir)
     t = Tables(spark, tables_dir)
     first, rejected = D.first_reports(t.financials_feed, wh.table("stocks"))
     rejected.write.parquet(f"{run}/rejected")

@@ -45,18 +45,26 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def create(self) -> "Warehouse":
-        """Create every missing table as an empty typed table (existing tables are left alone)."""
-        for table in WAREHOUSE_TABLES:
+    def create(self, tables: tuple[str, ...] = tuple(WAREHOUSE_TABLES)) -> "Warehouse":
+        """Create the named tables that are missing as empty typed tables (existing tables are left alone)."""
+        for table in tables:
             empty = self.spark.createDataFrame([], SCHEMAS[table])
             empty.write.mode("ignore").parquet(self.path(table))
         return self
 
+    def exists(self, name: str) -> bool:
+        """Whether this folder holds the table (Hadoop FileSystem check, works on any cluster file system)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def table(self, name: str) -> DataFrame:
         """All stored rows of a table: the snapshot's (if any) and this folder's."""
-        paths = [self.path(name)]
+        paths = [self.path(name)] if self.exists(name) else []
         if name in self.base_tables:
             paths.insert(0, table_path(self.base, name))
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
     def append(self, name: str, rows: DataFrame) -> None:
