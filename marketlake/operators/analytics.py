@@ -47,10 +47,14 @@ def latest_trade_date(prices: DataFrame) -> dt.date | None:
 def moving_average(prices: DataFrame, stocks: DataFrame, ticker: str, rows: int = 30, limit: int = 10) -> DataFrame:
     """Latest ``limit`` closes of one ticker with the trailing ``rows``-row mean close.
 
-    The ticker filter is applied to stocks before the join, so only that stock's
-    series reaches the window; the limit comes after the window.
+    The ticker is first resolved to its stock ids (a lookup of at most a few
+    rows), so the price scan filters on a literal stock_id: Parquet statistics
+    skip the row groups of other stocks and only that series reaches the
+    window. The limit comes after the window.
     """
     one = stocks.where(F.col("ticker") == F.lit(ticker)).select("stock_id", "ticker")
+    ids = [r.stock_id for r in one.collect()]
+    prices = prices.where(F.col("stock_id").isin(ids)) if ids else prices.limit(0)
     series = prices.select("stock_id", "trade_date", "close_price").join(one, "stock_id")
     out = series.withColumn("ma_30", moving_mean_close(rows))
     return out.select("ticker", "trade_date", "close_price", "ma_30").orderBy(F.desc("trade_date")).limit(limit)
