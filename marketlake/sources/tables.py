@@ -63,9 +63,14 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/marketlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Cut a long lineage with a reliable checkpoint in the shared folder."""
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut a long lineage by writing the rows as a Parquet table in the shared folder and reading them back.
+
+    Unlike ``DataFrame.checkpoint`` (which computes its input once for the job
+    and again for the checkpoint files), this computes the rows once. The table
+    lives in the shared folder, so it survives the loss of any executor.
+    """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/marketlake/rdd-checkpoints")
-    return df.checkpoint(eager=eager)
+    path = f"{shared_dir(spark)}/marketlake/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

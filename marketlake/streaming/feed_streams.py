@@ -85,7 +85,7 @@ def ingest_batch(batch: DataFrame, warehouse: Warehouse, max_volume_digits: int
     winners = IG.first_write_wins(IG.coerced(storable))
     new = IG.skip_stored(winners, warehouse.table("daily_prices").select("stock_id", "trade_date").where(F.col("stock_id").isNotNull()))
     base_id = warehouse.max_id("daily_prices", "price_id")
-    staged = new.select(*PRICE_ROW_COLUMNS).orderBy("stock_id", "trade_date").select(
+    staged = new.select(*PRICE_ROW_COLUMNS).sortWithinPartitions("stock_id", "trade_date").select(
         (F.lit(base_id + 1) + F.monotonically_increasing_id()).alias("price_id"), *PRICE_ROW_COLUMNS, F.localtimestamp().alias("created_at")
     )
     # Fix the rows before the table changes (the anti join above reads the same table): a reliable
