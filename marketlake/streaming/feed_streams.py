@@ -31,7 +31,6 @@ from marketlake.operators import ingest as IG
 from marketlake.operators.analytics import VOLUME_COLUMNS
 from marketlake.operators.series import nonzero_mean, with_volume_ratio
 from marketlake.schemas import BAR_FEED, DAILY_PRICES, PRICE_ROW_COLUMNS
-from marketlake.sources.tables import checkpointed
 from marketlake.sources.warehouse import Warehouse
 
 BatchHook = Callable[[int], None]
@@ -48,11 +47,18 @@ class Snapshots:
         df.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
 
     def latest_epoch(self) -> int | None:
-        try:
-            top = self.spark.read.parquet(self.path).agg(F.max("epoch")).first()[0]
-        except Exception:
+        """The newest batch id with a snapshot, from a listing of the folder (no Spark job)."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
             return None
-        return top
+        epochs = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                epochs.append(int(name.split("=", 1)[1]))
+        return max(epochs) if epochs else None
 
     def read(self) -> DataFrame:
         epoch = self.latest_epoch()
@@ -88,9 +94,9 @@ def ingest_batch(batch: DataFrame, warehouse: Warehouse, max_volume_digits: int
     staged = new.select(*PRICE_ROW_COLUMNS).sortWithinPartitions("stock_id", "trade_date").select(
         (F.lit(base_id + 1) + F.monotonically_increasing_id()).alias("price_id"), *PRICE_ROW_COLUMNS, F.localtimestamp().alias("created_at")
     )
-    # Fix the rows before the table changes (the anti join above reads the same table): a reliable
-    # checkpoint in the shared folder cuts the lineage.
-    warehouse.append("daily_prices", checkpointed(staged))
+    # The anti join's scan listed the table's files when it was planned, so appending new files to the
+    # same table in this job cannot feed back into it.
+    warehouse.append("daily_prices", staged)
 
 
 def price_ingest(
@@ -196,7 +202,7 @@ def volume_alerts(
             current = kept.unionByName(fresh)
         else:
             current = fresh
-        out.write(epoch, checkpointed(current))
+        out.write(epoch, current)
         if after_batch is not None:
             after_batch(epoch)
 
