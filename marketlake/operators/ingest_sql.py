@@ -32,13 +32,13 @@ flagged AS (
   SELECT *, (d IS NULL OR coalesce(isnan(volume), FALSE) OR (volume IS NOT NULL AND NOT isnan(volume) AND {vol} IS NULL)
              OR {width} OR {_overflow('open')} OR {_overflow('high')} OR {_overflow('low')} OR {_overflow('close')}) AS bad
   FROM inlook),
-judged AS (
+outcomes AS (
   SELECT r.ticker, s.stock_id, COUNT(c.ticker) AS rows_offered, COUNT(*) FILTER (WHERE c.bad) AS nbad
   FROM req r LEFT JOIN flagged c ON c.ticker = r.ticker LEFT JOIN stocks s ON s.ticker = r.ticker
   GROUP BY r.ticker, s.stock_id),
 status AS (
   SELECT *, CASE WHEN rows_offered = 0 THEN 'no_data' WHEN stock_id IS NULL THEN 'unknown_ticker'
-                 WHEN nbad > 0 THEN 'invalid_row' END AS reason FROM judged),
+                 WHEN nbad > 0 THEN 'invalid_row' END AS reason FROM outcomes),
 passing AS (
   SELECT s.stock_id, c.* FROM flagged c JOIN status s ON s.ticker = c.ticker WHERE s.reason IS NULL),
 ranked AS (
