@@ -137,8 +137,11 @@ def warehouse_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write sectors, stocks and daily_prices as typed tables (plus an empty financials) and read prices back."""
     wh = Warehouse(spark, new_run_dir(spark, "warehouse-copy"))
     copy_tables(spark, tables_dir, wh, ["sectors", "stocks", "daily_prices"])
-    for name in ("sectors", "stocks", "financials"):
-        wh.table(name).schema  # every table reads back with its declared schema
+    for name in ("sectors", "stocks", "daily_prices", "financials"):
+        stored = spark.read.parquet(wh.path(name)).schema
+        declared = SCHEMAS[name]
+        if [(f.name, f.dataType) for f in stored.fields] != [(f.name, f.dataType) for f in declared.fields]:
+            raise ValueError(f"{name} was written as {stored.simpleString()}, expected {declared.simpleString()}")
     return wh.table("daily_prices")
 
 
