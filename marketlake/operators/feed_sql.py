@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) for the feed operators, with their job defaults.
 
 The local date of a bar is the date written at the start of its bar_date
-string; arrival order is (landed_at, landed_file, row_in_file).
+string; arrival order is (landed_at, landed_file, row_in_file). NaN is tested
+through its text form because DuckDB's isnan() misses some NaN payloads that
+occur in the feeds.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ FROM d JOIN k ON d.ticker = k.ticker AND d.trade_date = k.trade_date
 
 FEED_QUALITY = """
 SELECT ticker, COUNT(*) AS rows,
-       COUNT(*) FILTER (WHERE close IS NULL OR isnan(close) OR close <= 0) AS bad_close_rows,
-       COUNT(*) > 0 AND COUNT(*) FILTER (WHERE close IS NULL OR isnan(close) OR close <= 0) = 0 AS passed
+       COUNT(*) FILTER (WHERE close IS NULL OR (lower(CAST(close AS VARCHAR)) LIKE '%nan%') OR close <= 0) AS bad_close_rows,
+       COUNT(*) > 0 AND COUNT(*) FILTER (WHERE close IS NULL OR (lower(CAST(close AS VARCHAR)) LIKE '%nan%') OR close <= 0) = 0 AS passed
 FROM bar_feed GROUP BY ticker
 """
 
@@ -88,11 +90,11 @@ SELECT ticker, landed_file, row_in_file,
        TRY_CAST(CAST(close AS VARCHAR) AS DECIMAL(10,2)) AS close_price,
        TRY_CAST(CAST(volume AS VARCHAR) AS DECIMAL(38,0))::BIGINT AS volume,
        NOT (
-         (open IS NOT NULL AND NOT isnan(open) AND TRY_CAST(CAST(open AS VARCHAR) AS DECIMAL(10,2)) IS NULL) OR
-         (high IS NOT NULL AND NOT isnan(high) AND TRY_CAST(CAST(high AS VARCHAR) AS DECIMAL(10,2)) IS NULL) OR
-         (low IS NOT NULL AND NOT isnan(low) AND TRY_CAST(CAST(low AS VARCHAR) AS DECIMAL(10,2)) IS NULL) OR
-         (close IS NOT NULL AND NOT isnan(close) AND TRY_CAST(CAST(close AS VARCHAR) AS DECIMAL(10,2)) IS NULL) OR
-         coalesce(isnan(volume), false)) AS valid
+         (open IS NOT NULL AND NOT (lower(CAST(open AS VARCHAR)) LIKE '%nan%') AND TRY_CAST(CAST(open AS VARCHAR) AS DECIMAL(10,2)) IS NULL) OR
+         (high IS NOT NULL AND NOT (lower(CAST(high AS VARCHAR)) LIKE '%nan%') AND TRY_CAST(CAST(high AS VARCHAR) AS DECIMAL(10,2)) IS NULL) OR
+         (low IS NOT NULL AND NOT (lower(CAST(low AS VARCHAR)) LIKE '%nan%') AND TRY_CAST(CAST(low AS VARCHAR) AS DECIMAL(10,2)) IS NULL) OR
+         (close IS NOT NULL AND NOT (lower(CAST(close AS VARCHAR)) LIKE '%nan%') AND TRY_CAST(CAST(close AS VARCHAR) AS DECIMAL(10,2)) IS NULL) OR
+         coalesce((lower(CAST(volume AS VARCHAR)) LIKE '%nan%'), false)) AS valid
 FROM bar_feed
 """
 

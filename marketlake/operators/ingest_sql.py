@@ -14,14 +14,14 @@ def _dec(x: str, p: int = 10, s: int = 2) -> str:
 
 
 def _overflow(x: str) -> str:
-    return f"({x} IS NOT NULL AND NOT isnan({x}) AND {_dec(x)} IS NULL)"
+    return f"({x} IS NOT NULL AND NOT (lower(CAST({x} AS VARCHAR)) LIKE '%nan%') AND {_dec(x)} IS NULL)"
 
 
 def price_load_sql(start: str | None, as_of: str | None, max_volume_digits: int | None = 8, tickers: str = "SELECT DISTINCT ticker FROM fetch_requests") -> dict[str, str]:
     """SQL for the inserted rows ("inserted"), the report ("report") and the quarantine ("quarantine")."""
     window = "TRUE" if start is None else f"(d IS NULL OR (d > DATE '{start}' AND d <= DATE '{as_of}'))"
     vol = _dec("volume", 38, 0)
-    width = "FALSE" if max_volume_digits is None else f"(volume IS NOT NULL AND NOT isnan(volume) AND abs({vol}) >= {10 ** max_volume_digits})"
+    width = "FALSE" if max_volume_digits is None else f"(volume IS NOT NULL AND NOT (lower(CAST(volume AS VARCHAR)) LIKE '%nan%') AND abs({vol}) >= {10 ** max_volume_digits})"
     base = f"""
 WITH req AS ({tickers}),
 counted AS (
@@ -29,7 +29,7 @@ counted AS (
   WHERE f.ticker IN (SELECT ticker FROM req)),
 inlook AS (SELECT * FROM counted WHERE {window}),
 flagged AS (
-  SELECT *, (d IS NULL OR coalesce(isnan(volume), FALSE) OR (volume IS NOT NULL AND NOT isnan(volume) AND {vol} IS NULL)
+  SELECT *, (d IS NULL OR coalesce((lower(CAST(volume AS VARCHAR)) LIKE '%nan%'), FALSE) OR (volume IS NOT NULL AND NOT (lower(CAST(volume AS VARCHAR)) LIKE '%nan%') AND {vol} IS NULL)
              OR {width} OR {_overflow('open')} OR {_overflow('high')} OR {_overflow('low')} OR {_overflow('close')}) AS bad
   FROM inlook),
 outcomes AS (
