@@ -154,3 +154,29 @@ def check_lengths(tables: dict[str, DataFrame], checks: list[tuple[str, str, int
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# Checks of one stored bar's prices, as (issue code, condition); NULL prices skip a check.
+def _bar_issues() -> list[tuple[str, Column]]:
+    o, h, lo, c, v = (F.col(x) for x in ("open_price", "high_price", "low_price", "close_price", "volume"))
+    return [
+        ("high_below_low", h < lo),
+        ("open_outside_range", (o > h) | (o < lo)),
+        ("close_outside_range", (c > h) | (c < lo)),
+        ("non_positive_price", (o <= 0) | (h <= 0) | (lo <= 0) | (c <= 0)),
+        ("negative_volume", v < 0),
+    ]
+
+
+def ohlc_violations(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Stored bars whose prices break the open/high/low/close order or sign rules, with every issue found.
+
+    Issues: high_below_low, open_outside_range, close_outside_range,
+    non_positive_price, negative_volume (codes joined with ','). A comparison
+    with a NULL value is skipped. One row per offending bar of a known stock.
+    """
+    issues = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in _bar_issues()]))
+    flagged = prices.join(stocks.select("stock_id", "ticker"), "stock_id").withColumn("_issues", issues)
+    return flagged.where(F.size("_issues") > 0).select(
+        "ticker", "trade_date", "open_price", "high_price", "low_price", "close_price", "volume", F.array_join("_issues", ",").alias("issues")
+    )

@@ -256,3 +256,31 @@ def feed_vs_warehouse_diff(feed: DataFrame, stocks: DataFrame, prices: DataFrame
     both = first.join(stored, ["stock_id", "trade_date"])
     differs = ~F.col("stored_close").eqNullSafe(F.col("feed_close")) | ~F.col("stored_volume").eqNullSafe(F.col("feed_volume"))
     return both.where(differs).select("ticker", "trade_date", "stored_close", "feed_close", "stored_volume", "feed_volume")
+
+
+def delivery_period(landed_file: Column | str) -> Column:
+    """The vendor lookback a file was requested with, from its ``period=`` folder (NULL if absent)."""
+    c = F.col(landed_file) if isinstance(landed_file, str) else landed_file
+    found = F.regexp_extract(c, r"/period=([^/]+)/", 1)
+    return F.when(found != "", found)
+
+
+def feed_arrival_lag(feed: DataFrame) -> DataFrame:
+    """Per ticker and vendor period: rows delivered and the lag in days from bar date to landing day.
+
+    The lag of a row is the UTC calendar day it landed minus its local bar date;
+    undated rows are left out. The mean is exact (a sum over a count).
+    """
+    landed_day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
+    lagged = with_local_date(feed).where(F.col("trade_date").isNotNull()).select(
+        "ticker", delivery_period("landed_file").alias("period"), F.datediff(landed_day, "trade_date").alias("lag")
+    )
+    per = lagged.groupBy("ticker", "period").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("lag").alias("min_lag_days"),
+        F.max("lag").alias("max_lag_days"),
+        F.sum("lag").alias("_sum"),
+    )
+    return per.select(
+        "ticker", "period", "rows", "min_lag_days", "max_lag_days", (F.col("_sum") / F.col("rows")).alias("avg_lag_days")
+    )

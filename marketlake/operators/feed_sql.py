@@ -126,3 +126,14 @@ REFERENCE_SQL = {
     "late_bars": LATE_BARS,
     "feed_vs_warehouse_diff": FEED_VS_WAREHOUSE_DIFF,
 }
+
+FEED_ARRIVAL_LAG = f"""
+SELECT ticker, nullif(regexp_extract(landed_file, '/period=([^/]+)/', 1), '') AS period, COUNT(*) AS rows,
+       MIN(CAST(timezone('UTC', landed_at) AS DATE) - {_LD}) AS min_lag_days,
+       MAX(CAST(timezone('UTC', landed_at) AS DATE) - {_LD}) AS max_lag_days,
+       AVG(CAST(timezone('UTC', landed_at) AS DATE) - {_LD}) AS avg_lag_days
+FROM bar_feed WHERE {_LD} IS NOT NULL
+GROUP BY ticker, nullif(regexp_extract(landed_file, '/period=([^/]+)/', 1), '')
+"""
+
+REFERENCE_SQL["feed_arrival_lag"] = FEED_ARRIVAL_LAG

@@ -184,3 +184,19 @@ REFERENCE_SQL = {
     "approx_top_traded_stocks": APPROX_TOP_TRADED_STOCKS_EXACT,
     "daily_market_snapshot": DAILY_MARKET_SNAPSHOT,
 }
+
+OHLC_VIOLATIONS = """
+WITH f AS (
+  SELECT s.ticker, p.trade_date, p.open_price, p.high_price, p.low_price, p.close_price, p.volume,
+         list_filter([
+           CASE WHEN p.high_price < p.low_price THEN 'high_below_low' END,
+           CASE WHEN p.open_price > p.high_price OR p.open_price < p.low_price THEN 'open_outside_range' END,
+           CASE WHEN p.close_price > p.high_price OR p.close_price < p.low_price THEN 'close_outside_range' END,
+           CASE WHEN p.open_price <= 0 OR p.high_price <= 0 OR p.low_price <= 0 OR p.close_price <= 0 THEN 'non_positive_price' END,
+           CASE WHEN p.volume < 0 THEN 'negative_volume' END], lambda x: x IS NOT NULL) AS issues
+  FROM daily_prices p JOIN stocks s ON p.stock_id = s.stock_id)
+SELECT ticker, trade_date, open_price, high_price, low_price, close_price, volume, array_to_string(issues, ',') AS issues
+FROM f WHERE len(issues) > 0
+"""
+
+REFERENCE_SQL["ohlc_violations"] = OHLC_VIOLATIONS

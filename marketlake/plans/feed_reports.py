@@ -77,3 +77,7 @@ def feed_vs_warehouse_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_tickers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.approx_distinct_tickers_per_day(Tables(spark, tables_dir).bar_feed)
+
+
+def feed_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FD.feed_arrival_lag(Tables(spark, tables_dir).bar_feed)

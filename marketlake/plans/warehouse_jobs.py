@@ -203,3 +203,8 @@ def daily_market_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One row per stock of one day: small and bounded by the number of listed stocks.
     snap.coalesce(1).write.parquet(path)
     return spark.read.schema(snap.schema).parquet(path)
+
+
+def ohlc_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.ohlc_violations(t.daily_prices, t.stocks)
