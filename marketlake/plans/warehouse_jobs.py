@@ -36,6 +36,14 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _record_and_append(wh: Warehouse, table: str, key: str, staged: DataFrame) -> None:
+    """Record the table's new id high-water mark, then append the staged rows."""
+    top = staged.agg(F.max(key)).first()[0]
+    if top is not None:
+        wh.record_max_id(table, int(top))
+        wh.append(table, staged)
+
+
 # --------------------------------------------------------------------------- checks
 
 
@@ -82,13 +90,13 @@ def load_dimensions(spark: SparkSession, tables_dir: str, load_time: dt.datetime
     sectors_now = wh.table("sectors")
     added_sectors = D.new_ids(D.new_sectors(fresh, sectors_now), wh.max_id("sectors", "sector_id"), ["sector_name"], "sector_id")
     added_sectors = _stage(added_sectors.withColumn("created_at", F.lit(load_time).cast("timestamp_ntz")), f"{run}/new_sectors")
-    wh.append("sectors", added_sectors)
+    _record_and_append(wh, "sectors", "sector_id", added_sectors)
 
     named = fresh.join(wh.table("sectors").select("sector_name", "sector_id"), "sector_name", "left")
     stocks = D.new_ids(named, wh.max_id("stocks", "stock_id"), ["ticker"], "stock_id").withColumn(
         "created_at", F.lit(load_time).cast("timestamp_ntz")
     )
-    wh.append("stocks", _stage(stocks, f"{run}/stocks_rows"))
+    _record_and_append(wh, "stocks", "stock_id", _stage(stocks, f"{run}/stocks_rows"))
     return fresh.select("ticker", "company_name", "sector_name", "country", "is_active")
 
 
@@ -107,7 +115,7 @@ def load_financials(spark: SparkSession, tables_dir: str, load_time: dt.datetime
     new = first.join(wh.table("financials").select(*keys), keys, "left_anti")
     rows = D.new_ids(new, wh.max_id("financials", "financial_id"), keys, "financial_id")
     staged = _stage(rows.withColumn("created_at", F.lit(load_time).cast("timestamp_ntz")), f"{run}/new_financials")
-    wh.append("financials", staged)
+    _record_and_append(wh, "financials", "financial_id", staged)
     return staged.select(*keys, *D.FINANCIAL_TYPES)
 
 

@@ -54,9 +54,7 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether this folder holds the table (Hadoop FileSystem check, works on any cluster file system)."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        return self._exists(self.path(name))
 
     def table(self, name: str) -> DataFrame:
         """All stored rows of a table: the snapshot's (if any) and this folder's."""
@@ -74,11 +72,32 @@ class Warehouse:
         """Replace this folder's copy of a table (the rows must not be read from that same folder)."""
         conform(rows, name).write.mode("overwrite").parquet(self.path(name))
 
+    def mark_path(self, name: str) -> str:
+        return f"{self.root}/_id_marks/{name}"
+
     def max_id(self, name: str, key: str) -> int:
-        """Largest id stored in a table, 0 when empty (one aggregate over the key column)."""
+        """The largest id a table has used: its recorded high-water mark, else a scan of the key column.
+
+        Loads record the mark before appending, so reading it replaces a scan of
+        the whole key column; a table without a mark (a snapshot nobody has
+        loaded into yet) is scanned once.
+        """
+        if self._exists(self.mark_path(name)):
+            mark = self.spark.read.parquet(self.mark_path(name)).first()
+            if mark is not None:
+                return int(mark[0])
         top = self.table(name).agg(F.max(key)).first()[0]
         return int(top) if top is not None else 0
 
+    def record_max_id(self, name: str, value: int) -> None:
+        """Record the largest id handed out for a table; call it before appending rows with those ids."""
+        self.spark.createDataFrame([(int(value),)], "max_id long").coalesce(1).write.mode("overwrite").parquet(self.mark_path(name))
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
 
 def copy_tables(spark: SparkSession, source_dir: str, warehouse: Warehouse, tables: list[str]) -> Warehouse:
     """Write the named tables of a tables folder into a warehouse folder with their declared types."""

@@ -31,6 +31,7 @@ from marketlake.operators import ingest as IG
 from marketlake.operators.analytics import VOLUME_COLUMNS
 from marketlake.operators.series import nonzero_mean, with_volume_ratio
 from marketlake.schemas import BAR_FEED, DAILY_PRICES, PRICE_ROW_COLUMNS
+from marketlake.sources.tables import checkpointed
 from marketlake.sources.warehouse import Warehouse
 
 BatchHook = Callable[[int], None]
@@ -94,9 +95,13 @@ def ingest_batch(batch: DataFrame, warehouse: Warehouse, max_volume_digits: int
     staged = new.select(*PRICE_ROW_COLUMNS).sortWithinPartitions("stock_id", "trade_date").select(
         (F.lit(base_id + 1) + F.monotonically_increasing_id()).alias("price_id"), *PRICE_ROW_COLUMNS, F.localtimestamp().alias("created_at")
     )
-    # The anti join's scan listed the table's files when it was planned, so appending new files to the
-    # same table in this job cannot feed back into it.
-    warehouse.append("daily_prices", staged)
+    # Fix the batch's rows (and so its ids) once, record the id mark, then append. The anti join's scan
+    # listed the table's files when it was planned, so the append cannot feed back into it.
+    fixed = checkpointed(staged)
+    top = fixed.agg(F.max("price_id")).first()[0]
+    if top is not None:
+        warehouse.record_max_id("daily_prices", int(top))
+        warehouse.append("daily_prices", fixed)
 
 
 def price_ingest(
