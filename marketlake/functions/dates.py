@@ -28,6 +28,12 @@ def local_date(bar_date: Column | str) -> Column:
     return F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
 
 
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(c) / 86400).cast("int"))
+
+
 def parse_period(period: str) -> tuple[int, str]:
     """Split a lookback such as '5d', '1mo' or '2y' into (count, unit); raise on anything else."""
     if period not in PERIODS:

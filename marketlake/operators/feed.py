@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import as_date, parse_period, period_start
+from marketlake.functions.dates import as_date, parse_period, period_start, utc_day
 from marketlake.functions.dates import local_date as _local_date
 from marketlake.functions.numeric import is_bad_close, to_price, to_volume, price_overflows, volume_unstorable
 from marketlake.schemas import REQUIRED_FEED_COLUMNS, VENDOR_COLUMNS
@@ -220,7 +220,7 @@ def late_bars(feed: DataFrame) -> DataFrame:
     maximum carried in from earlier landing days (a window over one summary row
     per ticker and day).
     """
-    dated = with_local_date(feed).where(F.col("trade_date").isNotNull()).withColumn("_day", F.to_date("landed_at"))
+    dated = with_local_date(feed).where(F.col("trade_date").isNotNull()).withColumn("_day", utc_day("landed_at"))
     days = dated.groupBy("ticker", "_day").agg(F.max("trade_date").alias("_day_max"))
     before_day = Window.partitionBy("ticker").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.withColumn("_carry", F.max("_day_max").over(before_day)).select("ticker", "_day", "_carry")
@@ -271,7 +271,7 @@ def feed_arrival_lag(feed: DataFrame) -> DataFrame:
     The lag of a row is the UTC calendar day it landed minus its local bar date;
     undated rows are left out. The mean is exact (a sum over a count).
     """
-    landed_day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
+    landed_day = utc_day("landed_at")
     lagged = with_local_date(feed).where(F.col("trade_date").isNotNull()).select(
         "ticker", delivery_period("landed_file").alias("period"), F.datediff(landed_day, "trade_date").alias("lag")
     )

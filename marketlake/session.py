@@ -37,10 +37,16 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def ensure_shared_dir(spark: SparkSession) -> str:
-    """Return the shared folder, creating a local one only when none is configured (single-machine runs)."""
+    """Return the shared folder, creating a local one only when none is configured on a local master.
+
+    On a cluster the folder must be one every executor reaches, so a missing
+    setting is an error there rather than a silent driver-local folder.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="marketlake-", dir=os.environ.get("TMPDIR", "/tmp"))
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.functions.dates import local_date
+from marketlake.functions.dates import local_date, utc_day
 from marketlake.functions.numeric import is_bad_close
 from marketlake.operators import ingest as IG
 from marketlake.operators.analytics import VOLUME_COLUMNS
@@ -68,11 +68,6 @@ class Snapshots:
         return self.spark.read.parquet(f"{self.path}/epoch={epoch}")
 
 
-def utc_day(ts: str) -> F.Column:
-    """The UTC calendar date of an instant, whatever the session time zone."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
 def _feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int) -> DataFrame:
     return spark.readStream.schema(BAR_FEED).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
 
