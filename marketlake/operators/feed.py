@@ -215,19 +215,16 @@ def late_bars(feed: DataFrame) -> DataFrame:
     """Per ticker, bars that arrived after a bar with a later date had already arrived, and how late.
 
     A row's lateness is (latest date among strictly earlier arrivals) - (its date).
-    The running maximum is computed in two levels so no ticker's whole history
-    lands in one task: per landing day a window over that day's rows, plus the
-    maximum carried in from earlier landing days (a window over one summary row
-    per ticker and day).
+    The running maximum is a parallel prefix scan over arrival order
+    (:func:`marketlake.operators.scan.prior_max`), so a ticker holding a large
+    share of the feed is spread over many tasks. Copies of one delivered row
+    share its arrival and date, so counting a copy as earlier never changes the result.
     """
-    dated = with_local_date(feed).where(F.col("trade_date").isNotNull()).withColumn("_day", utc_day("landed_at"))
-    days = dated.groupBy("ticker", "_day").agg(F.max("trade_date").alias("_day_max"))
-    before_day = Window.partitionBy("ticker").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.withColumn("_carry", F.max("_day_max").over(before_day)).select("ticker", "_day", "_carry")
-    within = Window.partitionBy("ticker", "_day").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = dated.withColumn("_prior", F.max("trade_date").over(within)).join(carried, ["ticker", "_day"])
-    latest_before = F.greatest("_prior", "_carry")
-    late = scanned.withColumn("_late", F.datediff(latest_before, "trade_date")).where(F.col("_late") > 0)
+    from marketlake.operators.scan import prior_max
+
+    dated = with_local_date(feed).where(F.col("trade_date").isNotNull()).select("ticker", "trade_date", *ARRIVAL)
+    scanned = prior_max(dated, "ticker", ARRIVAL, "trade_date", out="_prior")
+    late = scanned.withColumn("_late", F.datediff("_prior", "trade_date")).where(F.col("_late") > 0)
     return late.groupBy("ticker").agg(F.count(F.lit(1)).alias("late_rows"), F.max("_late").cast("int").alias("max_days_late"))
 
 
