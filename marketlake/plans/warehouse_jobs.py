@@ -48,18 +48,22 @@ def _record_and_append(wh: Warehouse, table: str, key: str, staged: DataFrame) -
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of every required column, in the warehouse and in the feeds bound for it."""
     return C.check_not_null(_tables(spark, tables_dir, CHECKED_TABLES))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values held by more than one row where the warehouse demands uniqueness."""
     return C.check_unique(_tables(spark, tables_dir, CHECKED_TABLES))
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References without a parent, in the warehouse and in the feeds bound for it."""
     return C.check_foreign_keys(_tables(spark, tables_dir, CHECKED_TABLES))
 
 
 def check_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strings longer than their warehouse column allows."""
     return C.check_lengths(_tables(spark, tables_dir, ["listing_feed", "financials_feed", "stocks", "sectors"]))
 
 
@@ -131,10 +135,12 @@ def listing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, the latest fiscal quarter's figures as last reported."""
     return D.latest_financials(Tables(spark, tables_dir).financials_feed)
 
 
 def financials_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarters reported more than once with different figures."""
     return D.financials_restatements(Tables(spark, tables_dir).financials_feed)
 
 
@@ -189,16 +195,19 @@ def jdbc_roundtrip(spark: SparkSession, tables_dir: str, url: str | None = None,
 
 
 def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stock, approximate 1st and 5th percentile of daily returns."""
     t = Tables(spark, tables_dir)
     return AP.approx_return_quantiles(t.daily_prices, t.stocks)
 
 
 def approx_volume_quantiles_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sector, approximate median and 99th percentile of daily volume."""
     t = Tables(spark, tables_dir)
     return AP.approx_volume_quantiles_by_sector(t.daily_prices, t.stocks, t.sectors)
 
 
 def approx_top_traded_stocks(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
+    """The stocks with the largest total traded volume."""
     t = Tables(spark, tables_dir)
     return AP.top_traded_stocks(t.daily_prices, t.stocks, limit)
 
@@ -214,5 +223,6 @@ def daily_market_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ohlc_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars whose prices break open/high/low/close order or sign rules."""
     t = Tables(spark, tables_dir)
     return C.ohlc_violations(t.daily_prices, t.stocks)
