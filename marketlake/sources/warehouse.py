@@ -131,3 +131,23 @@ def read_range(spark: SparkSession, path: str, stock_id: int, start, end) -> Dat
         & (F.col("stock_id") == F.lit(stock_id))
         & F.col("trade_date").between(F.lit(start), F.lit(end))
     )
+
+
+def save_bucketed_prices(prices: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Save daily_prices as a catalog table bucketed and sorted by stock_id, stored at ``path``.
+
+    Windows over a stock's series and joins on stock_id read such a table with
+    its hash partitioning already in place, so Spark plans them without a
+    shuffle. The bucket count fixes the read parallelism; size it to the
+    cluster (and keep it when appending).
+    """
+    spark = prices.sparkSession
+    (
+        prices.write.mode("overwrite")
+        .option("path", path)
+        .bucketBy(buckets, "stock_id")
+        .sortBy("stock_id", "trade_date")
+        .format("parquet")
+        .saveAsTable(table)
+    )
+    return spark.table(table)

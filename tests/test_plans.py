@@ -61,3 +61,18 @@ def test_aggregates_combine_before_the_shuffle(spark, sf001):
 def test_preview_limits_rows_per_ticker_before_the_shuffle(spark, sf001):
     plan = physical_plan(feed_reports.feed_preview(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_bucketed_prices_need_no_shuffle_for_series_windows(spark, sf001):
+    from marketlake.operators import analytics as A
+    from marketlake.sources.tables import Tables, new_run_dir
+    from marketlake.sources.warehouse import save_bucketed_prices
+
+    t = Tables(spark, sf001)
+    bucketed = save_bucketed_prices(t.daily_prices, "daily_prices_by_stock", f"{new_run_dir(spark, 'bucketed')}/daily_prices", 8)
+    plan = physical_plan(A.daily_changes_all(bucketed.where("stock_id IS NOT NULL"), t.stocks))
+    window_part = plan.split("Window [")[1]
+    assert "Exchange hashpartitioning(stock_id" not in window_part.split("BroadcastExchange")[0]
+    got = A.daily_changes_all(bucketed, t.stocks)
+    want = A.daily_changes_all(t.daily_prices, t.stocks)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
