@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from marketlake.functions.numeric import cents, exact_mean, rounded_div, scaled
 from marketlake.operators.series import (
     series_window,
-    daily_return,
-    moving_mean_close,
     nonzero_mean,
     pct_change_cents,
-    previous_close,
     trailing,
+    with_daily_return,
+    with_moving_mean_close,
+    with_previous_close,
     with_stocks,
     with_volume_ratio,
 )
@@ -56,14 +56,14 @@ def moving_average(prices: DataFrame, stocks: DataFrame, ticker: str, rows: int
     ids = [r.stock_id for r in one.collect()]
     prices = prices.where(F.col("stock_id").isin(ids)) if ids else prices.limit(0)
     series = prices.select("stock_id", "trade_date", "close_price").join(one, "stock_id")
-    out = series.withColumn("ma_30", moving_mean_close(rows))
+    out = with_moving_mean_close(series, rows)
     return out.select("ticker", "trade_date", "close_price", "ma_30").orderBy(F.desc("trade_date")).limit(limit)
 
 
 def moving_average_all(prices: DataFrame, stocks: DataFrame, rows: int = 30) -> DataFrame:
     """The trailing ``rows``-row mean close for every stock and trading day."""
     series = with_stocks(prices.select("stock_id", "trade_date", "close_price"), stocks)
-    return series.select("ticker", "trade_date", "close_price", moving_mean_close(rows).alias("ma_30"))
+    return with_moving_mean_close(series, rows).select("ticker", "trade_date", "close_price", "ma_30")
 
 
 def ema_close(prices: DataFrame, stocks: DataFrame, span: int = 30) -> DataFrame:
@@ -184,10 +184,7 @@ def sector_period_return(prices: DataFrame, stocks: DataFrame, sectors: DataFram
 def daily_changes_all(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     """Previous stored close and the change from it, for every stock-day."""
     series = with_stocks(prices.select("stock_id", "trade_date", "close_price"), stocks)
-    prev = previous_close()
-    return series.select(
-        "ticker", "trade_date", "close_price", prev.alias("prev_day_price"), (F.col("close_price") - prev).alias("day_change")
-    )
+    return with_previous_close(series).select("ticker", "trade_date", "close_price", "prev_day_price", "day_change")
 
 
 def daily_change_rank(prices: DataFrame, stocks: DataFrame, on: dt.date | None = None) -> DataFrame:
@@ -201,10 +198,9 @@ def daily_change_rank(prices: DataFrame, stocks: DataFrame, on: dt.date | None =
         on = latest_trade_date(prices)
     day = F.lit(on).cast("date")
     series = with_stocks(prices.select("stock_id", "trade_date", "close_price").where(F.col("trade_date") <= day), stocks)
-    prev = previous_close()
-    changed = series.select(
-        "ticker", "trade_date", "close_price", prev.alias("prev_day_price"), (F.col("close_price") - prev).alias("day_change")
-    ).where(F.col("trade_date") == day)
+    changed = with_previous_close(series).select("ticker", "trade_date", "close_price", "prev_day_price", "day_change").where(
+        F.col("trade_date") == day
+    )
     ranked = changed.withColumn("price_rank", F.rank().over(Window.partitionBy("trade_date").orderBy(F.desc_nulls_first("close_price"))))
     return ranked.orderBy("price_rank", "ticker")
 
@@ -357,7 +353,7 @@ def monthly_bars(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def rolling_volatility(prices: DataFrame, stocks: DataFrame, rows: int = 30) -> DataFrame:
     """Daily return and the sample standard deviation of the trailing ``rows`` returns."""
-    series = with_stocks(prices.select("stock_id", "trade_date", "close_price"), stocks).withColumn("daily_return", daily_return())
+    series = with_daily_return(with_stocks(prices.select("stock_id", "trade_date", "close_price"), stocks))
     return series.select(
         "ticker", "trade_date", "daily_return", F.stddev_samp("daily_return").over(trailing(rows)).alias("volatility_30")
     )
@@ -473,21 +469,7 @@ def daily_market_snapshot(prices: DataFrame, stocks: DataFrame, sectors: DataFra
     series = with_stocks(
         prices.select("stock_id", "trade_date", "close_price", "volume").where(F.col("trade_date") <= day), stocks, "sector_id"
     )
-    prev = previous_close()
-    measured = with_volume_ratio(
-        series.select(
-            "stock_id",
-            "ticker",
-            "sector_id",
-            "trade_date",
-            "close_price",
-            "volume",
-            prev.alias("prev_day_price"),
-            (F.col("close_price") - prev).alias("day_change"),
-            moving_mean_close(rows).alias("ma_30"),
-        ),
-        rows,
-    )
+    measured = with_volume_ratio(with_moving_mean_close(with_previous_close(series), rows), rows)
     ratio = F.when(F.col("_vol_sum") == 0, None).otherwise(F.col("volume_ratio"))
     today = measured.where(F.col("trade_date") == day).withColumn("volume_ratio", ratio)
     named = today.join(sectors.select("sector_id", "sector_name"), "sector_id", "left")

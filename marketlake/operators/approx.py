@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.series import daily_return, with_stocks
+from marketlake.operators.series import with_daily_return, with_stocks
 
 ACCURACY = 10000
 
 
 def approx_return_quantiles(prices: DataFrame, stocks: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
     """Per stock, the approximate 1st and 5th percentile of daily returns (a simple value-at-risk)."""
-    series = with_stocks(prices.select("stock_id", "trade_date", "close_price"), stocks).withColumn("r", daily_return())
+    series = with_daily_return(with_stocks(prices.select("stock_id", "trade_date", "close_price"), stocks), "r")
     returns = series.where(F.col("r").isNotNull())
     q = F.percentile_approx("r", [0.01, 0.05], accuracy)
     per = returns.groupBy("stock_id", "ticker").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))

@@ -30,14 +30,23 @@ def with_stocks(prices: DataFrame, stocks: DataFrame, *columns: str) -> DataFram
     return prices.join(stocks.select(*wanted), "stock_id")
 
 
-def moving_mean_close(rows: int = 30) -> Column:
-    """Mean of the non-NULL closes in the trailing frame, rounded once to cents."""
+def with_moving_mean_close(df: DataFrame, rows: int = 30, out: str = "ma_30") -> DataFrame:
+    """Add the mean of the non-NULL closes in the trailing frame, rounded once to cents.
+
+    The frame's sum and count are computed once as columns and the rounding
+    reads them: Spark keeps identical window expressions separate, so an
+    expression that names the window several times would compute it several times.
+    """
     w = trailing(rows)
-    return exact_mean(F.sum(cents("close_price")).over(w), F.count("close_price").over(w), 2, "decimal(10,2)")
+    framed = df.withColumn("_ma_sum", F.sum(cents("close_price")).over(w)).withColumn("_ma_n", F.count("close_price").over(w))
+    return framed.withColumn(out, exact_mean("_ma_sum", "_ma_n", 2, "decimal(10,2)")).drop("_ma_sum", "_ma_n")
 
 
-def previous_close() -> Column:
-    return F.lag("close_price").over(series_window())
+def with_previous_close(df: DataFrame) -> DataFrame:
+    """Add prev_day_price (the previous row's close, however many days back) and day_change."""
+    return df.withColumn("prev_day_price", F.lag("close_price").over(series_window())).withColumn(
+        "day_change", F.col("close_price") - F.col("prev_day_price")
+    )
 
 
 def with_volume_ratio(df: DataFrame, rows: int = 30) -> DataFrame:
@@ -62,12 +71,13 @@ def nonzero_mean(df: DataFrame) -> DataFrame:
     return df.where(~((F.col("_vol_n") > 0) & (F.col("_vol_sum") == 0)))
 
 
-def daily_return() -> Column:
-    """close / previous close - 1 as a double; NULL on a series' first row, a NULL close or a zero previous close."""
-    prev = F.lag("close_price").over(series_window())
-    return F.when(prev.isNull() | (prev == 0) | F.col("close_price").isNull(), None).otherwise(
-        F.col("close_price").cast("double") / prev.cast("double") - F.lit(1.0)
+def with_daily_return(df: DataFrame, out: str = "daily_return") -> DataFrame:
+    """Add close / previous close - 1 as a double; NULL on a series' first row, a NULL close or a zero previous close."""
+    prev = df.withColumn("_prev", F.lag("close_price").over(series_window()))
+    ret = F.when(F.col("_prev").isNull() | (F.col("_prev") == 0) | F.col("close_price").isNull(), None).otherwise(
+        F.col("close_price").cast("double") / F.col("_prev").cast("double") - F.lit(1.0)
     )
+    return prev.withColumn(out, ret).drop("_prev")
 
 
 def pct_change_cents(start: Column, end: Column) -> Column:
