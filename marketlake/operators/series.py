@@ -38,7 +38,9 @@ def with_moving_mean_close(df: DataFrame, rows: int = 30, out: str = "ma_30") ->
     expression that names the window several times would compute it several times.
     """
     w = trailing(rows)
-    framed = df.withColumn("_ma_sum", F.sum(cents("close_price")).over(w)).withColumn("_ma_n", F.count("close_price").over(w))
+    # A frame of decimal(10,2) closes sums to at most rows * 10**10 cents, well inside a long.
+    in_cents = (F.col("close_price") * F.lit(100)).cast("long")
+    framed = df.withColumn("_ma_sum", F.sum(in_cents).over(w)).withColumn("_ma_n", F.count("close_price").over(w))
     return framed.withColumn(out, exact_mean("_ma_sum", "_ma_n", 2, "decimal(10,2)")).drop("_ma_sum", "_ma_n")
 
 
