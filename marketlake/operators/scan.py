@@ -29,9 +29,10 @@ def prior_max(df: DataFrame, key: str, order: list[str], value: str, out: str =
     Rows whose ``order`` values are equal may count as before each other; NULL
     when there is no earlier row.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = checkpointed(df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id()))
+    # Without an explicit count, adaptive execution may merge neighbouring ranges of a small input;
+    # merged partitions stay in range order, which is all the carry below needs.
+    ranged = df.repartitionByRange(partitions, key, *order) if partitions else df.repartitionByRange(key, *order)
+    ranged = checkpointed(ranged.withColumn("_part", F.spark_partition_id()))
     earlier_parts = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         ranged.groupBy("_part", key)
