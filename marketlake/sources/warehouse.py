@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.schemas import SCHEMAS, WAREHOUSE_TABLES, with_column
-from marketlake.sources.tables import table_path
+from marketlake.sources.tables import read_table, table_path
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -101,8 +101,6 @@ class Warehouse:
 
 def copy_tables(spark: SparkSession, source_dir: str, warehouse: Warehouse, tables: list[str]) -> Warehouse:
     """Write the named tables of a tables folder into a warehouse folder with their declared types."""
-    from marketlake.sources.tables import read_table
-
     warehouse.create()
     for t in tables:
         warehouse.overwrite(t, read_table(spark, source_dir, t))
