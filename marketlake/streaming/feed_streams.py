@@ -39,14 +39,30 @@ BatchHook = Callable[[int], None]
 
 
 class Snapshots:
-    """A table kept as one folder per batch id; the newest folder is the current table."""
+    """A table kept as one folder per batch id; the newest folder is the current table.
 
-    def __init__(self, spark: SparkSession, path: str):
+    After each write, folders this object wrote earlier in the same run are
+    removed except the newest ``keep``; folders from earlier runs are left alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keep = keep
+        self._written: list[int] = []
 
     def write(self, epoch: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
+        if epoch not in self._written:
+            self._written.append(epoch)
+        for old in sorted(self._written)[: -self.keep]:
+            self._remove(old)
+            self._written.remove(old)
+
+    def _remove(self, epoch: int) -> None:
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/epoch={epoch}")
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
     def latest_epoch(self) -> int | None:
         """The newest batch id with a snapshot, from a listing of the folder (no Spark job)."""
