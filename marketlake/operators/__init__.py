@@ -1,0 +1 @@
+"""DataFrame-in, DataFrame-out building blocks: analytics, feed checks, loads, constraints, models."""
