@@ -164,7 +164,7 @@ def correlated_stock_groups(spark: SparkSession, tables_dir: str, min_days: int
 def stock_return_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Stocks clustered by the shape of their daily return series."""
     t = Tables(spark, tables_dir)
-    return MM.return_clusters(t.daily_prices, t.stocks, k)
+    return MM.return_clusters(t.daily_prices, t.stocks, k, sectors=t.sectors)
 
 
 def sector_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
