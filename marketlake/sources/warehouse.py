@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
-from marketlake.schemas import SCHEMAS, WAREHOUSE_TABLES, with_column
+from marketlake.schemas import PRIMARY_KEYS, SCHEMAS, WAREHOUSE_TABLES, with_column
 from marketlake.sources.tables import read_table, table_path
 
 
@@ -69,8 +69,23 @@ class Warehouse:
         conform(rows, name).write.mode("append").parquet(self.path(name))
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
-        """Replace this folder's copy of a table (the rows must not be read from that same folder)."""
+        """Replace this folder's copy of a table (the rows must not be read from that same folder).
+
+        The table's id high-water mark is rewritten from the new rows, so later
+        loads never hand out an id the rewritten table already uses.
+        """
         conform(rows, name).write.mode("overwrite").parquet(self.path(name))
+        key = PRIMARY_KEYS.get(name)
+        if key is not None and (self._exists(self.mark_path(name)) or self.base is None):
+            top = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).agg(F.max(key)).first()[0]
+            if top is not None:
+                self.record_max_id(name, max(int(top), self._mark_or_zero(name)))
+
+    def _mark_or_zero(self, name: str) -> int:
+        if not self._exists(self.mark_path(name)):
+            return 0
+        mark = self.spark.read.parquet(self.mark_path(name)).first()
+        return int(mark[0]) if mark is not None else 0
 
     def mark_path(self, name: str) -> str:
         return f"{self.root}/_id_marks/{name}"

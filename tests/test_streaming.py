@@ -63,3 +63,9 @@ def test_snapshots_keep_the_newest_folders(spark):
     root = jvm.org.apache.hadoop.fs.Path(snaps.path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     assert sorted(s.getPath().getName() for s in fs.listStatus(root)) == ["epoch=2", "epoch=3"]
+
+
+def test_overwrite_keeps_the_id_mark_above_the_table(spark):
+    wh = _warehouse(spark)
+    wh.overwrite("stocks", spark.createDataFrame([(500, "ZZZ", "Made-up Z Co", None, "USA", True, None)], SCHEMAS["stocks"]))
+    assert wh.max_id("stocks", "stock_id") == 500
