@@ -155,10 +155,12 @@ def stale_active_stocks(spark: SparkSession, tables_dir: str, days: int = 30) ->
     return A.stale_active_stocks(t.daily_prices, t.stocks, days)
 
 
-def correlated_stock_groups(spark: SparkSession, tables_dir: str, min_days: int = 60, min_corr: float = 0.8) -> DataFrame:
+def correlated_stock_groups(
+    spark: SparkSession, tables_dir: str, min_days: int = 60, min_corr: float = 0.8, block_size: int = 256
+) -> DataFrame:
     """Groups of stocks linked by chains of strongly correlated daily returns."""
     t = Tables(spark, tables_dir)
-    return MM.correlated_groups(t.daily_prices, t.stocks, min_days, min_corr)
+    return MM.correlated_groups(t.daily_prices, t.stocks, min_days, min_corr, block_size)
 
 
 def stock_return_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
