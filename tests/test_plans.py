@@ -76,3 +76,22 @@ def test_bucketed_prices_need_no_shuffle_for_series_windows(spark, sf001):
     got = A.daily_changes_all(bucketed, t.stocks)
     want = A.daily_changes_all(t.daily_prices, t.stocks)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_load_reads_only_the_lookback_of_stored_keys(spark, sf001):
+    import datetime as dt
+
+    from marketlake.operators import ingest as IG
+    from marketlake.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    rows = IG.counted_rows(t.bar_feed, t.fetch_requests, "1y", dt.date(2024, 12, 31))
+    outcomes = IG.ticker_outcomes(rows, t.fetch_requests, t.stocks)
+    winners = IG.first_write_wins(IG.coerced(IG.tag_rows(rows, outcomes).where("status = 'loaded'")))
+    df = IG.skip_stored(winners, IG.stored_keys(t.daily_prices, "1y", dt.date(2024, 12, 31)))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    pushed = [line for line in out.getvalue().splitlines() if line.startswith("PushedFilters") and "trade_date" in line]
+    assert any("GreaterThan(trade_date,2023-12-31)" in p and "LessThanOrEqual(trade_date,2024-12-31)" in p for p in pushed)
+    assert "ReadSchema: struct<stock_id:bigint,trade_date:date>" in out.getvalue()
