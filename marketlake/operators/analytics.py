@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import cents, exact_mean, rounded_div, scaled
 from marketlake.operators.series import (
+    latest_rows,
     series_window,
     nonzero_mean,
     pct_change_cents,
@@ -161,12 +162,12 @@ def yearly_returns(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 def sector_period_return(prices: DataFrame, stocks: DataFrame, sectors: DataFrame) -> DataFrame:
     """Per sector, the mean of its stocks' unrounded first-to-last close returns, each stock weighing the same.
 
-    Each return is carried as a decimal with 13 places (exact for terminating
-    quotients), summed exactly, and the mean is rounded once to two places.
+    Each return is carried as a decimal with 23 places. The sum is rounded to 18 places, which restores exact
+    ties that repeating quotients miss by less, and the mean is rounded once to two places.
     """
     ends = _endpoints(prices, "stock_id")
     start, end = cents("start_price"), cents("end_price")
-    ret = ((end - start) * F.lit(100)).cast("decimal(14,0)") / start.cast("decimal(12,0)")
+    ret = ((end - start) * F.lit(100)).cast("decimal(24,10)") / start.cast("decimal(12,0)")
     ends = ends.withColumn("ret", ret)
     joined = ends.join(stocks.select("stock_id", "sector_id"), "stock_id").join(
         sectors.select("sector_id", "sector_name"), "sector_id"
@@ -174,8 +175,8 @@ def sector_period_return(prices: DataFrame, stocks: DataFrame, sectors: DataFram
     per_sector = joined.groupBy("sector_name").agg(
         F.sum("ret").alias("_sum"), F.count("ret").alias("num_stocks")
     )
-    units = (F.col("_sum") * F.lit(10**13)).cast("decimal(38,0)")
-    mean_cents = rounded_div(units, F.col("num_stocks") * F.lit(10**11))
+    units = F.col("_sum").cast("decimal(33,18)") * F.lit(Decimal(10**4))
+    mean_cents = rounded_div(F.round(units * F.lit(Decimal(10**14)), 0).cast("decimal(38,0)"), F.col("num_stocks") * F.lit(10**16))
     return per_sector.select("sector_name", scaled(mean_cents, 2, "decimal(20,2)").alias("avg_return_pct"), "num_stocks")
 
 
@@ -199,7 +200,7 @@ def daily_change_rank(prices: DataFrame, stocks: DataFrame, on: dt.date | None =
         on = latest_trade_date(prices)
     day = F.lit(on).cast("date")
     series = with_stocks(prices.select("stock_id", "trade_date", "close_price").where(F.col("trade_date") <= day), stocks)
-    changed = with_previous_close(series).select("ticker", "trade_date", "close_price", "prev_day_price", "day_change").where(
+    changed = with_previous_close(latest_rows(series, 2)).select("ticker", "trade_date", "close_price", "prev_day_price", "day_change").where(
         F.col("trade_date") == day
     )
     ranked = changed.withColumn("price_rank", F.rank().over(Window.partitionBy("trade_date").orderBy(F.desc_nulls_first("close_price"))))
@@ -440,7 +441,7 @@ def series_gaps(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def stocks_without_prices(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     """Listed stocks with no stored price row at all."""
-    return stocks.join(prices.select("stock_id"), "stock_id", "left_anti").select("stock_id", "ticker", "is_active")
+    return stocks.join(prices.select("stock_id").distinct(), "stock_id", "left_anti").select("stock_id", "ticker", "is_active")
 
 
 def stale_active_stocks(prices: DataFrame, stocks: DataFrame, days: int = 30) -> DataFrame:
@@ -468,7 +469,8 @@ def daily_market_snapshot(prices: DataFrame, stocks: DataFrame, sectors: DataFra
     series = with_stocks(
         prices.select("stock_id", "trade_date", "close_price", "volume").where(F.col("trade_date") <= day), stocks, "sector_id"
     )
-    measured = with_volume_ratio(with_moving_mean_close(with_previous_close(series), rows), rows)
+    recent = latest_rows(series, max(rows, 2))
+    measured = with_volume_ratio(with_moving_mean_close(with_previous_close(recent), rows), rows)
     ratio = F.when(F.col("_vol_sum") == 0, None).otherwise(F.col("volume_ratio"))
     today = measured.where(F.col("trade_date") == day).withColumn("volume_ratio", ratio)
     named = today.join(sectors.select("sector_id", "sector_name"), "sector_id", "left")

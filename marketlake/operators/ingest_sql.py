@@ -17,7 +17,7 @@ def _overflow(x: str) -> str:
     return f"({x} IS NOT NULL AND NOT (lower(CAST({x} AS VARCHAR)) LIKE '%nan%') AND {_dec(x)} IS NULL)"
 
 
-def price_load_sql(start: str | None, as_of: str | None, max_volume_digits: int | None = 8, tickers: str = "SELECT DISTINCT ticker FROM fetch_requests") -> dict[str, str]:
+def price_load_sql(start: str | None, as_of: str | None, max_volume_digits: int | None = None, tickers: str = "SELECT DISTINCT ticker FROM fetch_requests") -> dict[str, str]:
     """SQL for the inserted rows ("inserted"), the report ("report") and the quarantine ("quarantine")."""
     window = "TRUE" if start is None else f"(d IS NULL OR (d > DATE '{start}' AND d <= DATE '{as_of}'))"
     vol = _dec("volume", 38, 0)

@@ -24,6 +24,12 @@ def trailing(rows: int = 30):
     return series_window().rowsBetween(-(rows - 1), Window.currentRow)
 
 
+def latest_rows(df: DataFrame, rows: int) -> DataFrame:
+    """The last ``rows`` rows of every series. Spark applies the limit before the shuffle as well as after it."""
+    newest = Window.partitionBy("stock_id").orderBy(F.desc("trade_date"))
+    return df.withColumn("_age", F.row_number().over(newest)).where(F.col("_age") <= rows).drop("_age")
+
+
 def with_stocks(prices: DataFrame, stocks: DataFrame, *columns: str) -> DataFrame:
     """Inner join of prices to stocks on stock_id; prices without a stock drop out."""
     wanted = ["stock_id", "ticker", *(c for c in columns if c not in ("stock_id", "ticker"))]

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import analytics as A
+from marketlake.operators import valuation as V
 from marketlake.operators import market_models as MM
 from marketlake.sources.tables import Tables
 
@@ -160,7 +161,7 @@ def correlated_stock_groups(
 ) -> DataFrame:
     """Groups of stocks linked by chains of strongly correlated daily returns."""
     t = Tables(spark, tables_dir)
-    return MM.correlated_groups(t.daily_prices, t.stocks, min_days, min_corr, block_size)
+    return MM.correlated_groups([t.daily_prices, t.close_archive], t.stocks, min_days, min_corr, block_size)
 
 
 def stock_return_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
@@ -179,3 +180,21 @@ def learned_volume_anomalies(spark: SparkSession, tables_dir: str, z: float = 3.
     """Stock-days whose volume is far above a per-stock model of volume against price moves."""
     t = Tables(spark, tables_dir)
     return MM.volume_model_anomalies(t.daily_prices, t.stocks, z)
+
+
+def strict_division_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stocks and stock-days with a zero denominator, which the range and volume reports leave out."""
+    t = Tables(spark, tables_dir)
+    return V.zero_denominators(t.daily_prices, t.stocks)
+
+
+def sector_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A daily index per sector from 100, chained by the mean return of its stocks."""
+    t = Tables(spark, tables_dir)
+    return V.sector_index(t.daily_prices, t.stocks, t.sectors)
+
+
+def daily_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stock-day's price-earnings ratio from the results published by then."""
+    t = Tables(spark, tables_dir)
+    return V.daily_valuation(t.daily_prices, t.stocks, t.financials_feed)

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators import valuation as V
 from marketlake.operators import analytics as A
 from marketlake.operators import approx as AP
 from marketlake.operators import constraints as C
@@ -218,7 +219,7 @@ def daily_market_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = A.daily_market_snapshot(t.daily_prices, t.stocks, t.sectors)
     path = f"{new_run_dir(spark, 'dashboard')}/daily_market_snapshot"
     # One row per stock of one day: small and bounded by the number of listed stocks.
-    snap.coalesce(1).write.parquet(path)
+    snap.repartition(1).write.parquet(path)
     return spark.read.schema(snap.schema).parquet(path)
 
 
@@ -226,3 +227,14 @@ def ohlc_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored bars whose prices break open/high/low/close order or sign rules."""
     t = Tables(spark, tables_dir)
     return C.ohlc_violations(t.daily_prices, t.stocks)
+
+
+def apply_bar_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite daily_prices with the vendor's latest values and log the old and new values of every changed bar."""
+    t = Tables(spark, tables_dir)
+    run = new_run_dir(spark, "bar-corrections")
+    V.corrected_bars(t.bar_feed, t.stocks, t.daily_prices).write.parquet(f"{run}/judged")
+    judged = spark.read.parquet(f"{run}/judged")
+    judged.drop("old", "corrected").write.parquet(f"{run}/daily_prices")
+    judged.where("corrected").write.parquet(f"{run}/changes")
+    return judged.select("price_id", "stock_id", "trade_date", *V.BAR, "corrected")

@@ -95,6 +95,13 @@ DAILY_PRICES = _struct(
     ("created_at", T.TimestampNTZType(), True),
 )
 
+CLOSE_ARCHIVE = _struct(
+    ("bar_id", T.LongType(), True),
+    ("stock_id", T.LongType(), True),
+    ("trade_date", T.DateType(), True),
+    ("close_price", PRICE, True),
+)
+
 FINANCIALS = _struct(
     ("financial_id", T.LongType(), True),
     ("stock_id", T.LongType(), True),
@@ -116,6 +123,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sectors": SECTORS,
     "stocks": STOCKS,
     "daily_prices": DAILY_PRICES,
+    "close_archive": CLOSE_ARCHIVE,
     "financials": FINANCIALS,
 }
 

@@ -82,10 +82,18 @@ class Warehouse:
                 self.record_max_id(name, max(int(top), self._mark_or_zero(name)))
 
     def _mark_or_zero(self, name: str) -> int:
-        if not self._exists(self.mark_path(name)):
-            return 0
-        mark = self.spark.read.parquet(self.mark_path(name)).first()
-        return int(mark[0]) if mark is not None else 0
+        return self._mark(name) or 0
+
+    def _mark(self, name: str) -> int | None:
+        """The largest completely written mark. Each mark is a folder of its own, so an interrupted one hides no other."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.mark_path(name))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        folders = [status.getPath() for status in fs.listStatus(root)]
+        done = [f.getName() for f in folders if f.getName().startswith("max_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
+        return max((int(name.partition("=")[2]) for name in done), default=None)
 
     def mark_path(self, name: str) -> str:
         return f"{self.root}/_id_marks/{name}"
@@ -97,16 +105,16 @@ class Warehouse:
         the whole key column; a table without a mark (a snapshot nobody has
         loaded into yet) is scanned once.
         """
-        if self._exists(self.mark_path(name)):
-            mark = self.spark.read.parquet(self.mark_path(name)).first()
-            if mark is not None:
-                return int(mark[0])
+        mark = self._mark(name)
+        if mark is not None:
+            return mark
         top = self.table(name).agg(F.max(key)).first()[0]
         return int(top) if top is not None else 0
 
     def record_max_id(self, name: str, value: int) -> None:
         """Record the largest id handed out for a table; call it before appending rows with those ids."""
-        self.spark.createDataFrame([(int(value),)], "max_id long").coalesce(1).write.mode("overwrite").parquet(self.mark_path(name))
+        row = self.spark.createDataFrame([(int(value),)], "max_id long").coalesce(1)
+        row.write.mode("overwrite").parquet(f"{self.mark_path(name)}/max_id={int(value)}")
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm

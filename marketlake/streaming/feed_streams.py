@@ -64,8 +64,8 @@ class Snapshots:
         folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/epoch={epoch}")
         folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
-    def latest_epoch(self) -> int | None:
-        """The newest batch id with a snapshot, from a listing of the folder (no Spark job)."""
+    def latest_epoch(self, below: int | None = None) -> int | None:
+        """The newest batch id (under ``below``, if given) with a snapshot, from a listing of the folder (no Spark job)."""
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -76,10 +76,10 @@ class Snapshots:
             name = status.getPath().getName()
             if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 epochs.append(int(name.split("=", 1)[1]))
-        return max(epochs) if epochs else None
+        return max((epoch for epoch in epochs if below is None or epoch < below), default=None)
 
-    def read(self) -> DataFrame:
-        epoch = self.latest_epoch()
+    def read(self, epoch: int | None = None) -> DataFrame:
+        epoch = self.latest_epoch() if epoch is None else epoch
         if epoch is None:
             raise ValueError(f"no snapshot written under {self.path}")
         return self.spark.read.parquet(f"{self.path}/epoch={epoch}")
@@ -96,7 +96,7 @@ def _run(query_writer, checkpoint: str) -> StreamingQuery:
 # --------------------------------------------------------------------------- price ingest
 
 
-def ingest_batch(batch: DataFrame, warehouse: Warehouse, max_volume_digits: int | None = 8) -> None:
+def ingest_batch(batch: DataFrame, warehouse: Warehouse, max_volume_digits: int | None = None) -> None:
     """Store one batch of feed rows: each row judged alone, first arrival per key wins, stored keys skipped."""
     stocks = warehouse.table("stocks").select("ticker", "stock_id")
     rows = batch.withColumn("trade_date", local_date("bar_date")).join(stocks, "ticker")
@@ -210,9 +210,10 @@ def volume_alerts(
         so_far = spark.read.schema(DAILY_PRICES).parquet(seen)
         touched = batch.where(F.col("stock_id").isNotNull()).groupBy("stock_id").agg(F.min("trade_date").alias("_from"))
         fresh = rescore(so_far, stocks, touched)
-        previous = out.latest_epoch()
-        if previous is not None and previous < epoch:
-            old = out.read().join(touched, "stock_id", "left")
+        # A replayed batch finds its own snapshot already there: it must build on the one before.
+        previous = out.latest_epoch(below=epoch)
+        if previous is not None:
+            old = out.read(previous).join(touched, "stock_id", "left")
             kept = old.where(F.col("_from").isNull() | (F.col("trade_date") < F.col("_from"))).select("stock_id", *VOLUME_COLUMNS)
             current = kept.unionByName(fresh)
         else:

@@ -91,10 +91,10 @@ def test_correlated_groups_match_brute_force(spark, blocks):
     rets = MM.daily_returns(prices, stocks)
     links = MM.correlation_links(rets, blocks=blocks)
     labels = MM.connected_components(links)
-    sizes = {r.label: 0 for r in labels.collect()}
+    sizes = {r.component: 0 for r in labels.collect()}
     for r in labels.collect():
-        sizes[r.label] += 1
-    got = {(r.node, r.label, sizes[r.label]) for r in labels.collect()}
+        sizes[r.component] += 1
+    got = {(r.node, r.component, sizes[r.component]) for r in labels.collect()}
     assert got == _brute_groups(closes, names)
     assert got, "the made-up series should contain linked stocks"
 
@@ -130,7 +130,7 @@ def test_volume_model_matches_numpy_fit(spark, sf001):
     t = Tables(spark, sf001)
     got = MM.volume_model_anomalies(t.daily_prices, t.stocks).collect()
     pdf = t.daily_prices.join(t.stocks.select("stock_id", "ticker"), "stock_id").select("ticker", "trade_date", "close_price", "volume").toPandas()
-    expected = set()
+    expected, series = set(), {}
     for ticker, g in pdf.sort_values("trade_date").groupby("ticker"):
         close = g["close_price"].astype(float).to_numpy()
         prev = np.concatenate([[np.nan], close[:-1]])
@@ -139,16 +139,17 @@ def test_volume_model_matches_numpy_fit(spark, sf001):
         vol = g["volume"].astype(float).to_numpy()
         ok = ~np.isnan(r) & (vol > 0)
         x, y = np.abs(r[ok]), np.log(vol[ok])
-        if len(x) < 60:
-            continue
-        b = np.cov(x, y, bias=True)[0, 1] / np.var(x) if np.var(x) > 0 else 0.0
-        a = y.mean() - b * x.mean()
-        resid = y - (a + b * x)
-        sigma = np.sqrt((resid**2).sum() / (len(x) - 2))
-        z = resid / sigma
-        for d, zz in zip(g["trade_date"].to_numpy()[ok], z):
-            if zz > 3.0:
-                expected.add((ticker, d))
+        if len(x):
+            series[ticker] = (x, y, g["trade_date"].to_numpy()[ok])
+    total = sum(len(x) for x, _, _ in series.values())
+    within = [sum(((u - u.mean()) * (v - v.mean())).sum() for u, v in pairs) / total for pairs in ([(x, y) for x, y, _ in series.values()], [(x, x) for x, _, _ in series.values()], [(y, y) for _, y, _ in series.values()])]
+    cxy, vx, vy = within
+    for ticker, (x, y, days) in series.items():
+        dx, dy = x - x.mean(), y - y.mean()
+        b = ((dx * dy).sum() + 30 * cxy) / ((dx * dx).sum() + 30 * vx)
+        resid = dy - b * dx
+        sigma = np.sqrt(((resid**2).sum() + 30 * (vy - cxy**2 / vx)) / (len(x) + 30))
+        expected |= {(ticker, d) for d, r in zip(days, resid) if r / sigma > 3.0}
     assert {(r.ticker, r.trade_date) for r in got} == expected
 
 
