@@ -28,7 +28,8 @@ from marketlake.sources.tables import new_run_dir, table_path
 SHARD_IDS = 1_000_000
 ROUNDS = 6
 FEWEST = 8
-SLOTS = 1 << 18
+SLOT_BITS = 18
+SLOTS = 1 << SLOT_BITS
 
 SHARD = pa.schema(
     [
@@ -53,23 +54,30 @@ SHARD_DDL = (
 def _frequent_pairs(symbols: np.ndarray, last: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of the most frequent pairs, and for each place the number of its pair from 0.
 
-    Pairs are counted in hashed slots. Each slot stands for one of its pairs, whose exact count decides.
+    All pairs are counted in hashed slots. Of each of the fullest slots, one pair is taken if it is frequent
+    itself; only the places in those slots are looked at again.
     """
-    pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-    slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
-    slots[last[:-1]] = SLOTS
-    stands = np.zeros(SLOTS + 1, np.uint64)
-    stands[slots] = pairs
-    same = (pairs == stands[slots]) & (slots < SLOTS)
-    counts = np.bincount(slots[same], minlength=SLOTS)
+    slots = symbols[:-1] * np.uint32(0x9E3779B1)
+    slots ^= symbols[1:] * np.uint32(0x85EBCA77)
+    slots >>= np.uint32(32 - SLOT_BITS)
+    slots[last[last < len(slots)]] = SLOTS
+    counts = np.bincount(slots, minlength=SLOTS + 1)[:SLOTS]
     chosen = np.flatnonzero(counts >= FEWEST)
     if len(chosen) > most:
-        chosen = chosen[np.argsort(-counts[chosen], kind="stable")[:most]]
-    numbers = np.full(SLOTS + 1, -1, np.int64)
+        chosen = chosen[np.argpartition(-counts[chosen], most)[:most]]
+    numbers = np.full(SLOTS + 1, -1, np.int32)
     numbers[chosen] = np.arange(len(chosen))
     found = numbers[slots]
-    places = np.flatnonzero(same & (found >= 0))
-    return places, found[places]
+    places = np.flatnonzero(found >= 0)
+    found = found[places]
+    pairs = (symbols[places].astype(np.uint64) << np.uint64(32)) | symbols[places + 1]
+    stands = np.zeros(len(chosen), np.uint64)
+    stands[found] = pairs
+    same = pairs == stands[found]
+    frequent = np.bincount(found[same], minlength=len(chosen)) >= FEWEST
+    same &= frequent[found]
+    renumbered = np.cumsum(frequent) - 1
+    return places[same], renumbered[found[same]]
 
 
 def _apart(places: np.ndarray) -> np.ndarray:
@@ -89,24 +97,23 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[int, np.ndarray, np.nda
     """
     first = int(ids.max(initial=0)) + 1
     room = 2**16 - first if first <= 2**16 - 1000 else 2**16
-    symbols, rules = ids.astype(np.uint32), []
-    last = np.zeros(len(ids), bool)
-    last[ends - 1] = True
+    symbols, last, rules, made = ids.astype(np.uint32), ends - 1, [], 0
     for left in range(ROUNDS, 0, -1):
-        most = (room - sum(map(len, rules))) // left
-        places, numbers = _frequent_pairs(symbols, last, most) if len(symbols) > 1 else (np.zeros(0, int),) * 2
+        if len(symbols) < 2:
+            break
+        places, numbers = _frequent_pairs(symbols, last, (room - made) // left)
         if not len(places):
             break
-        base = first + sum(map(len, rules))
-        made = np.zeros((numbers.max() + 1, 2), np.uint32)
-        made[numbers, 0], made[numbers, 1] = symbols[places], symbols[places + 1]
+        rule = np.zeros((numbers.max() + 1, 2), np.uint32)
+        rule[numbers, 0], rule[numbers, 1] = symbols[places], symbols[places + 1]
         apart = _apart(places)
-        places, numbers = places[apart], numbers[apart]
-        symbols[places], last[places] = base + numbers, last[places + 1]
+        places = places[apart]
+        symbols[places] = first + made + numbers[apart]
         keep = np.ones(len(symbols), bool)
         keep[places + 1] = False
-        symbols, last = symbols[keep], last[keep]
-        rules.append(made)
+        symbols, last = symbols[keep], last - np.searchsorted(places, last)
+        rules.append(rule)
+        made += len(rule)
     return first, np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32), symbols
 
 
