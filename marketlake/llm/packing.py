@@ -96,8 +96,8 @@ def _pieces(docs: DataFrame, capacity: int, tokenizer: str) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = document_ids(text.as_py(), tokenizer)
+            texts = (text.as_py() for text in batch["text"])
+            for doc_id, ids in zip(batch["doc_id"], document_ids(texts, tokenizer)):
                 for piece, start in enumerate(range(0, len(ids), capacity * ID_BYTES)):
                     part = ids[start : start + capacity * ID_BYTES]
                     rows.append((doc_id.as_py(), piece, start // ID_BYTES, len(part) // ID_BYTES, crc32(part)))

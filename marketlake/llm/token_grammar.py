@@ -180,9 +180,10 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, id_col: str =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, shard, held, size = TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held.append((doc_id.as_py(), document_ids(text.as_py(), tokenizer)))
-                size += len(held[-1][1]) // 4
+            texts = (text.as_py() for text in batch["text"])
+            for doc_id, ids in zip(batch["doc_id"], document_ids(texts, tokenizer)):
+                held.append((doc_id.as_py(), ids))
+                size += len(ids) // 4
                 if size >= SHARD_IDS:
                     yield _shard_row(part, shard, held)
                     shard, held, size = shard + 1, [], 0

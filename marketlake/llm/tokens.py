@@ -7,59 +7,83 @@ ids are kept per word in a bounded table, as most words of a corpus recur; other
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
 
+import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = 1
 ID_BYTES = 4
-MOST_WORDS = 600_000
-ENDINGS = ".,;:!?#$%&*"
+MOST_WORDS = 1_000_000
+TEXTS_AT_ONCE = 200
+STEMS_AT_ONCE = 100
+ENDINGS = b".,;:!?#$%&*"
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class _Words(dict):
-    """Packed ids of words, filled on first use."""
-
-    def __init__(self, find):
-        super().__init__()
-        self.find = find
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        found = self[word] = self.find(word)
-        return found
-
-
 class TokenEncoder:
     """Turns texts into little-endian unsigned 32-bit ids, without special tokens."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.words, self.stems = _Words(self._word), _Words(self._ids)
+        self.words: dict[bytes, bytes] = {}
+        self.stems: dict[bytes, bytes] = {}
         self.by_word = self._ids(b" ab,\ncd ") == self._ids(b"ab,") + self._ids(b"cd") == self._ids(b"AB") + self._ids(b",") + self._ids(b"cd")
 
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
     def _ids(self, text: bytes) -> bytes:
         ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
         return b"".join(i.to_bytes(ID_BYTES, "little") for i in ids)
 
-    def _word(self, word: bytes) -> bytes:
-        """Ids of a word: its lower-cased stem and the marks after it are looked up apart, as they recur more."""
-        if b"<|" in word:
-            return self._ids(word)
-        stem = word.rstrip(ENDINGS.encode())
-        if not stem or not stem.decode()[-1].isalnum():
-            return self._ids(word)
-        marks = word[len(stem) :]
-        return self.stems[stem.lower()] + (self.stems[marks] if marks else b"")
+    def _learn_stems(self, stems: set[bytes]) -> None:
+        """Encode new stems, those of letters together: each is one unit, so the ids that end a word tell them apart."""
+        new = stems.difference(self.stems)
+        if len(self.stems) + len(new) > MOST_WORDS:
+            self.stems.clear()
+            new = stems
+        groups = list(batched((stem for stem in new if stem.isalpha() or stem.decode().isalpha()), STEMS_AT_ONCE))
+        found = self.tokenizer.encode_batch_fast([b" ".join(group).decode() for group in groups], add_special_tokens=False)
+        for group, encoding in zip(groups, found):
+            ids = np.array(encoding.ids, "<u4")
+            stops = ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES).tolist()
+            if len(stops) == len(group):
+                packed = ids.tobytes()
+                self.stems.update(zip(group, (packed[start:stop] for start, stop in zip([0, *stops], stops))))
+        self.stems.update((stem, self._ids(stem)) for stem in new if stem not in self.stems)
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Find the ids of new lower-case words. Stems and the marks after them are encoded apart, as they recur more."""
+        new = words.difference(self.words)
+        if len(self.words) + len(new) > MOST_WORDS:
+            self.words.clear()
+            new = words
+        parts = []
+        for word in new:
+            stem = word.rstrip(ENDINGS)
+            last = stem[-1:]
+            apart = last.isalnum() or (last >= b"\x80" and stem.decode()[-1].isalnum())
+            parts.append((word, stem, word[len(stem) :]) if apart else (word, word, b""))
+        self._learn_stems({part for _, stem, marks in parts for part in (stem, marks)})
+        self.words.update((word, self.stems[stem] + self.stems[marks]) for word, stem, marks in parts)
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; null counts as empty. Texts that may hold special tokens are encoded as they are."""
+        for some in batched(texts, TEXTS_AT_ONCE):
+            packed = [(text or "").encode() for text in some]
+            split = [text.lower().split() if self.by_word and b"<|" not in text else None for text in packed]
+            self._learn({word for words in split if words for word in words})
+            for text, words in zip(packed, split):
+                yield self._ids(text) if words is None else b"".join(map(self.words.__getitem__, words))
 
     def encode(self, text: str | None) -> bytes:
-        text = (text or "").encode()
-        return b"".join(map(self.words.__getitem__, text.split())) if self.by_word else self._ids(text)
+        return next(self.encode_all([text]))
 
 
 @lru_cache(maxsize=2)
@@ -68,6 +92,7 @@ def encoder(path: str) -> TokenEncoder:
     return TokenEncoder(path)
 
 
-def document_ids(text: str | None, path: str) -> bytes:
-    """Ids of a whole document with the end id after them; null counts as empty."""
-    return encoder(path).encode(text) + END_ID.to_bytes(ID_BYTES, "little")
+def document_ids(texts: Iterable[str | None], path: str) -> Iterator[bytes]:
+    """Ids of whole documents, each with the end id after them; null counts as empty."""
+    end = END_ID.to_bytes(ID_BYTES, "little")
+    return (ids + end for ids in encoder(path).encode_all(texts))

@@ -187,7 +187,7 @@ def test_packing_is_tight_and_complete(corpus):
             assert offset == end
             end += length
         assert end <= 256
-    total = sum(len(tokens.document_ids(text, tokens.default_tokenizer())) // 4 for _, text, _ in rows)
+    total = sum(len(ids) // 4 for ids in tokens.document_ids((text for _, text, _ in rows), tokens.default_tokenizer()))
     assert sum(p.length for p in pieces) == total
     assert len(sequences) <= _best_fit_decreasing([p.length for p in pieces], 256) + 1
 
