@@ -160,6 +160,7 @@ def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_sh
     counts = seen.select("host", "subtree", "page").distinct().groupBy("host", "subtree").agg(F.count("*").alias("on_pages"))
     template = counts.where(F.col("on_pages") >= least_pages).join(sizes, "host").where(F.col("on_pages") >= least_share * F.col("host_pages"))
     removed = seen.join(template.select("host", "subtree"), ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("removed"))
+    removed = checkpointed(removed)  # its size is then known, and the texts are only shuffled if it is too large to broadcast
 
     gone = F.coalesce("removed", F.array().cast("array<long>"))
     left = F.filter("blocks", lambda block: ~F.arrays_overlap(block["subtrees"], gone))
