@@ -161,3 +161,19 @@ def test_return_clusters_cover_every_stock(spark, sf001):
     clusters = MM.return_clusters(t.daily_prices, t.stocks, k=3)
     assert clusters.count() == feats.count() > 0
     assert {r.cluster for r in clusters.collect()} <= {0, 1, 2}
+
+
+def test_sector_return_at_an_exact_tie_rounds_away_from_zero(spark):
+    from marketlake.operators.analytics import sector_period_return
+
+    # The three returns have a mean of exactly 0.005 percent, though none of them is a finite decimal.
+    prices = _prices_frame(spark, {1: [600.00, 600.02], 2: [600.00, 600.02], 3: [600.00, 600.05]})
+    stocks = _stocks_frame(spark, {1: ("A", 1), 2: ("B", 1), 3: ("C", 1)})
+    found = sector_period_return(prices, stocks, spark.createDataFrame([(1, "One", None)], SECTORS)).collect()
+    assert [(r.avg_return_pct, r.num_stocks) for r in found] == [(Decimal("0.01"), 3)]
+
+
+def test_long_chain_is_one_group(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(300)], "a long, b long")
+    found = MM.connected_components(links).collect()
+    assert len(found) == 301 and {r.component for r in found} == {0}
