@@ -2,6 +2,9 @@
 
 Tokenizers that drop white space and never join words across it give the same ids word by word. For those,
 ids are kept per word in a bounded table, as most words of a corpus recur; others encode each text at once.
+
+Spark reuses its Python processes, so the table serves the next task too. A process that has encoded nothing for
+a few seconds gives the memory back, since its next task may be of another kind.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import batched
+from threading import Timer
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,6 +23,7 @@ ID_BYTES = 4
 MOST_WORDS = 1_000_000
 TEXTS_AT_ONCE = 200
 STEMS_AT_ONCE = 100
+IDLE_SECONDS = 5
 ENDINGS = b".,;:!?#$%&*"
 
 
@@ -92,7 +97,19 @@ def encoder(path: str) -> TokenEncoder:
     return TokenEncoder(path)
 
 
+release: Timer | None = None
+
+
 def document_ids(texts: Iterable[str | None], path: str) -> Iterator[bytes]:
     """Ids of whole documents, each with the end id after them; null counts as empty."""
+    global release
+    if release is not None:
+        release.cancel()
     end = END_ID.to_bytes(ID_BYTES, "little")
-    return (ids + end for ids in encoder(path).encode_all(texts))
+    try:
+        for ids in encoder(path).encode_all(texts):
+            yield ids + end
+    finally:
+        release = Timer(IDLE_SECONDS, encoder.cache_clear)
+        release.daemon = True
+        release.start()
