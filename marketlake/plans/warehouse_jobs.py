@@ -9,7 +9,6 @@ before the tables change.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,7 +184,7 @@ def jdbc_roundtrip(spark: SparkSession, tables_dir: str, url: str | None = None,
     Without a URL the copy goes to an in-process Derby database (no server, no
     port); a cluster passes the URL of a database every executor can reach.
     """
-    url = url or jdbc.in_process_url(f"marketlake_{uuid.uuid4().hex[:8]}")
+    url = jdbc.database_url(spark, url)
     table = "DAILY_PRICES"
     prices = Tables(spark, tables_dir).daily_prices.select(*[f.name for f in SCHEMAS["daily_prices"].fields if f.name != "created_at"])
     jdbc.write_table(prices, url, table, jdbc.PRICE_COLUMN_TYPES, writers)
