@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import decimal_overflows, to_decimal
-from marketlake.operators.constraints import too_long
 
 # Widths of the financials columns: (precision, scale).
 FINANCIAL_TYPES = {
@@ -26,6 +25,11 @@ FINANCIAL_TYPES = {
 QUARTERS = ["Q1", "Q2", "Q3", "Q4"]
 
 
+def too_long(c: str, limit: int) -> Column:
+    """Whether a string has over ``limit`` characters, trailing spaces included: loads take strings exactly."""
+    return F.coalesce(F.length(c) > limit, F.lit(False))
+
+
 def new_ids(df: DataFrame, start_after: int, order: list[str], name: str) -> DataFrame:
     """Give each row a new id above ``start_after``: unique and ordered by ``order``, without a single-task numbering."""
     return df.orderBy(*order).withColumn(name, F.lit(start_after + 1) + F.monotonically_increasing_id())

@@ -70,7 +70,9 @@ def read_landed_bars(spark: SparkSession, root: str, fmt: str = "json") -> DataF
     if fmt != "parquet":
         # Text formats carry no row position; a vendor history is written in date order. A file
         # holds one ticker's lookback, so this window is bounded by the period's trading days.
-        order = Window.partitionBy("landed_file").orderBy(F.asc_nulls_last("bar_date"))
+        # Rows of the same date are ordered by value, so every run gives the same positions.
+        values = ("open", "high", "low", "close", "volume", "dividends", "stock_splits")
+        order = Window.partitionBy("landed_file").orderBy(F.asc_nulls_last("bar_date"), *values)
         named = named.withColumn("row_in_file", (F.row_number().over(order) - 1).cast("int"))
     return named.select(
         "ticker", "bar_date", "open", "high", "low", "close", "volume", "dividends", "stock_splits", "landed_file", "row_in_file", "landed_at"

@@ -101,8 +101,13 @@ def ingest_batch(batch: DataFrame, warehouse: Warehouse, max_volume_digits: int
     stocks = warehouse.table("stocks").select("ticker", "stock_id")
     rows = batch.withColumn("trade_date", local_date("bar_date")).join(stocks, "ticker")
     storable = rows.where(~IG.row_is_invalid(max_volume_digits))
+    # Only stored keys of the batch's own dates can clash; the date bounds reach the scan.
+    span = storable.agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last")).first()
+    if span["first"] is None:
+        return
     winners = IG.first_write_wins(IG.coerced(storable))
-    new = IG.skip_stored(winners, warehouse.table("daily_prices").select("stock_id", "trade_date").where(F.col("stock_id").isNotNull()))
+    stored = IG.stored_keys(warehouse.table("daily_prices"), None, None)
+    new = IG.skip_stored(winners, stored.where(F.col("trade_date").between(span["first"], span["last"])))
     base_id = warehouse.max_id("daily_prices", "price_id")
     staged = new.select(*PRICE_ROW_COLUMNS).sortWithinPartitions("stock_id", "trade_date").select(
         (F.lit(base_id + 1) + F.monotonically_increasing_id()).alias("price_id"), *PRICE_ROW_COLUMNS, F.localtimestamp().alias("created_at")

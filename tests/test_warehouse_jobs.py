@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.operators import dimensions
 from marketlake.operators.warehouse_sql import COLUMN_DEFAULTS_WITHOUT_TIME, LISTING_UPSERT_WITHOUT_NEW_IDS, REFERENCE_SQL
 from marketlake.plans import warehouse_jobs
 from marketlake.sources.tables import Tables
@@ -117,3 +118,12 @@ def test_load_dimensions_twice_inserts_nothing(spark, odd_dir):
     wh.append("stocks", spark.createDataFrame(staged).withColumn("stock_id", F.lit(10**9) + F.monotonically_increasing_id()))
     again, _ = D.new_listings(t.listing_feed, wh.table("stocks"))
     assert again.count() == 0
+
+
+def test_loads_count_trailing_spaces_as_characters(spark):
+    listing = spark.createDataFrame(
+        [("ABCDEFGHIJ", "Ten"), ("ABCDEFGHIJ ", "Ten and a space")], "ticker string, company_name string"
+    ).selectExpr("*", "'Energy' AS sector_name", "'USA' AS country", "true AS is_active", "timestamp'2024-01-01' AS updated_at")
+    fresh, rejected = dimensions.new_listings(listing, spark.createDataFrame([], "ticker string"))
+    assert [r.ticker for r in fresh.collect()] == ["ABCDEFGHIJ"]
+    assert [(r.ticker, r.reason) for r in rejected.collect()] == [("ABCDEFGHIJ ", "ticker_too_long")]
