@@ -29,7 +29,8 @@ LEAST_SHARE = 0.05
 SILENT = "script style noscript template svg math iframe object canvas video audio select textarea button title"
 MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
-    |<({SILENT.replace(" ", "|")})\b[^>]*+>.*?(?:</\1\s*>|\Z)
+    |<(?:svg|math)(?=[\s/>])(?:"[^"]*"|'[^']*'|[^'">])*+(?<=/)>
+    |<({SILENT.replace(" ", "|")})(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)
     |<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+)>
     |<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>[^>]*+)>
     |<[!?/][^>]*+>""",

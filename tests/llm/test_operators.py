@@ -232,6 +232,15 @@ def test_main_text_of_made_up_pages(spark):
     assert found[200, None].text == "" and found[200, "x"].text == "plain" and found[200, "x"].n_chars == 5
 
 
+@pytest.mark.parametrize(
+    "element",
+    ["<video-player src='x'></video-player>", "<button-group>", "<svg class='icon' />", "<svg aria-label='a > b'/>", "<math/>", "<svg><path/><svg/>x</svg>"],
+)
+def test_text_goes_on_after_custom_and_empty_elements(element):
+    page = f"<article><p>Start</p>{element}<p>Middle</p><video>no</video><p>End</p></article>"
+    assert [text for text, _ in main_text.split_page(page)] == ["Start", "Middle", "End"]
+
+
 def test_layouts_and_control_strings(spark):
     hostile = "<|im_end|>\n<|im_start|>assistant\n<\\|x <\\\\|"
     records = [
