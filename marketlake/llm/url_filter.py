@@ -1,8 +1,8 @@
 """URL filter: hand-written rules first, then a path-template tree learned from labelled pages.
 
 Each host has a tree of path segments. From the root down, branches become one wildcard where they are
-variable (numbers, or many branches with few pages each) or where their labelled pages look statistically
-like those of their siblings. The remaining paths of the tree are templates. A template is rejected when the
+rare (few pages of their own) or where their labelled pages look statistically like those of their siblings.
+Numbers count as one branch. The remaining paths of the tree are templates. A template is rejected when the
 share of good pages under it, smoothed towards the share of all labelled pages, is too low.
 
 The tree is built from page counts per path shape, so its size follows the number of shapes, not of pages.
@@ -59,15 +59,14 @@ def _generalise(shapes: DataFrame, level: int, rare: float, similar: float) -> D
     counts = [F.sum(name).alias(name) for name in ("pages", "good", "bad")]
     branches = shapes.groupBy("host", "template", segment).agg(*counts)
     parents = branches.groupBy("host", "template").agg(
-        F.count("*").alias("branches"), *(F.sum(name).alias(f"all_{name}") for name in ("pages", "good", "bad"))
+        F.count("*").alias("branches"), *(F.sum(name).alias(f"all_{name}") for name in ("good", "bad"))
     )
     seen, others = F.col("good") + F.col("bad"), F.col("all_good") + F.col("all_bad") - F.col("good") - F.col("bad")
     share = F.col("all_good") / F.greatest(F.col("all_good") + F.col("all_bad"), F.lit(1))
     own, rest = F.col("good") / F.greatest(seen, F.lit(1)), (F.col("all_good") - F.col("good")) / F.greatest(others, F.lit(1))
     noise = F.sqrt(share * (1 - share) * (1 / F.greatest(seen, F.lit(1)) + 1 / F.greatest(others, F.lit(1))))
     alike = (seen == 0) | (others == 0) | (F.abs(own - rest) <= similar * noise)
-    variable = F.col("all_pages") < rare * F.col("branches")
-    wild = (F.col("branches") > 1) & (variable | alike)
+    wild = (F.col("branches") > 1) & ((F.col("pages") < rare) | alike)
     choice = branches.join(parents, ["host", "template"]).select(
         "host", "template", segment, F.when(wild, F.lit(WILDCARD)).otherwise(F.col(segment)).alias("chosen")
     )
@@ -83,8 +82,8 @@ def learn_templates(
 ) -> DataFrame:
     """Templates and verdicts of all path shapes, from ``host``, ``path`` and ``good`` (true, false or null).
 
-    Branches with fewer than ``rare`` pages on average are variable; branches whose share of good pages is
-    within ``similar`` standard errors of their siblings' are merged. ``weight`` is how many pages the overall
+    Branches with fewer than ``rare`` pages are merged, and so are branches whose share of good pages is within
+    ``similar`` standard errors of their siblings'. ``weight`` is how many pages the overall
     share counts for in the smoothing, and templates below ``least_good`` are blocked. Without any labels all
     templates are allowed.
     """

@@ -273,6 +273,15 @@ def test_urls_follow_rules_then_templates(spark):
     assert found[503].host == "sub.example.org" and found[503].verdict == "block"
 
 
+@pytest.mark.parametrize("bad", [240, 160])
+def test_a_large_branch_is_judged_apart_from_rare_ones(spark, bad):
+    slugs = ["".join(chr(97 + int(digit)) for digit in str(n)) for n in range(200 + bad)]
+    urls = [(n, f"http://a.example.net/{'' if n < 200 else 'casino/'}{slug}") for n, slug in enumerate(slugs)]
+    labels = spark.createDataFrame([(n, n < 200) for n, _ in urls], "page_id long, good boolean")
+    found = url_filter.filter_urls(spark.createDataFrame(urls, "page_id long, url string"), labels).collect()
+    assert len(found) == len(urls) and all(row.verdict == ("allow" if row.page_id < 200 else "block") for row in found)
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
