@@ -148,7 +148,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, least_score: float = 0.0, **options) -> DataFrame:
-    """The documents whose language is recognised with at least ``least_score``, with all their columns."""
-    found = predicted_language(train(docs, **options), F.col("text"), docs.sparkSession)
+    """The documents whose language is recognised with at least ``least_score``, with all their columns.
+
+    Where no document has a language to learn from, all texts with a letter are kept.
+    """
+    model = train(docs, **options)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predicted_language(model, F.col("text"), docs.sparkSession)
     judged = docs.withColumn("_found", found)
     return judged.where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= least_score)).select(*docs.columns)

@@ -232,6 +232,11 @@ def test_main_text_of_made_up_pages(spark):
     assert found[200, None].text == "" and found[200, "x"].text == "plain" and found[200, "x"].n_chars == 5
 
 
+def test_texts_are_kept_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "слова", None), (3, "12 !", None), (4, None, None)], DOCS)
+    assert {row.doc_id for row in language_id.keep_known_languages(docs).collect()} == {1, 2}
+
+
 @pytest.mark.parametrize(
     "element",
     ["<video-player src='x'></video-player>", "<button-group>", "<svg class='icon' />", "<svg aria-label='a > b'/>", "<math/>", "<svg><path/><svg/>x</svg>"],
