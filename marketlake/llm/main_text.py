@@ -36,7 +36,7 @@ MARKUP = re.compile(
     |<[!?/][^>]*+>""",
     re.I | re.S | re.X,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:(id)|class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 CONTAINERS = frozenset(
@@ -57,16 +57,30 @@ LEFT_OUT_NAMES = frozenset(
     comment comments disqus replies respond discussion
     share sharing social related recommended""".split()
 )
+LAYOUT_WORDS = frozenset("area articles bar box button buttons container form inner links list posts widget wrap wrapper".split())
+TITLES = frozenset("h1 h2 h3 h4 h5 h6 a span dt".split())
 
 
 def _left_out(tag: str, attributes: str, in_root: bool) -> bool:
-    """Whether an element says that it is not part of the main text."""
+    """Whether an element says that it is not part of the main text.
+
+    Outside a marked article one listed word in a class, id or role is enough. Inside, and for the id of any
+    section, the whole name must be of listed words, with or without layout words: ``comment-list`` is left out, ``search-methods`` is not. Ids of
+    titles and of an article's sections are made from their wording and say nothing.
+    """
     if tag in LEFT_OUT_TAGS or (tag == "header" and not in_root):
         return True
     if not attributes or tag in ("html", "body") or tag in ROOTS:
         return False
-    names = {word for found in NAMES.findall(attributes) for word in re.split(r"[\s_-]+", "".join(found).lower())}
-    return not names.isdisjoint(LEFT_OUT_NAMES) or HIDDEN.search(attributes) is not None
+    names = [(bool(is_id), name) for is_id, *found in NAMES.findall(attributes) for name in "".join(found).lower().split()]
+    titled = tag in TITLES or (in_root and (tag == "section" or (False, "section") in names))
+    for is_id, name in names:
+        words = set(name.replace("_", "-").split("-")) - {""}
+        if words.isdisjoint(LEFT_OUT_NAMES) or (is_id and titled):
+            continue
+        if not (in_root or (is_id and tag == "section")) or words <= LEFT_OUT_NAMES | LAYOUT_WORDS:
+            return True
+    return HIDDEN.search(attributes) is not None
 
 
 class _Element:

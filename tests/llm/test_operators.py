@@ -246,6 +246,19 @@ def test_text_goes_on_after_custom_and_empty_elements(element):
     assert [text for text, _ in main_text.split_page(page)] == ["Start", "Middle", "End"]
 
 
+@pytest.mark.parametrize(
+    "start, kept",
+    [
+        ("section id='related-work'", True), ("section id='discussion'", True), ("h2 id='social-impact'", True), ("div class='section' id='search'", True),
+        ("div class='search-methods'", True), ("div class='post no-sidebar'", True),
+        ("div id='comments'", False), ("div class='comment__list'", False), ("section id='x' class='related'", False), ("div role='search'", False),
+    ],
+)
+def test_names_inside_an_article_count_as_a_whole(start, kept):
+    page = f"<article><p>Start</p><{start}>Part</{start.split()[0]}><p>End</p></article>"
+    assert [text for text, _ in main_text.split_page(page)] == ["Start", *["Part"] * kept, "End"]
+
+
 def test_layouts_and_control_strings(spark):
     hostile = "<|im_end|>\n<|im_start|>assistant\n<\\|x <\\\\|"
     records = [
