@@ -1,9 +1,9 @@
 """Main text of web pages by site template removal.
 
 One pass over the pages splits each into text blocks and hashes its element subtrees (sections, lists, tables
-and other containers). Spark counts on how many different pages of a host each subtree occurs, and subtrees
-that recur on many of them are deleted: menus, notices and boxes that the site repeats, whatever they are
-called. Elements that say what they are (navigation, forms, adverts, reader comments and the like) are left out
+and other containers). Spark counts on how many different pages of a host, and of each section of its paths, every
+subtree occurs. Subtrees that recur on many of them are deleted there: menus, notices and boxes that the site
+repeats, whatever they are called. Elements that say what they are (navigation, forms, adverts, reader comments and the like) are left out
 even when they occur once. Where a page marks its article, only text inside it counts, and the article as a
 whole is never deleted, since one article can stand at several addresses.
 """
@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from marketlake.llm.url_filter import url_host
+from marketlake.llm.url_filter import url_host, url_path
 from marketlake.session import ensure_shared_dir
 from marketlake.sources.tables import checkpointed, table_path
 
 LEAST_PAGES = 10
 LEAST_SHARE = 0.05
+MANY_PAGES = 1000
 
 SILENT = "script style noscript template svg math iframe object canvas video audio select textarea button title"
 MARKUP = re.compile(
@@ -150,11 +151,15 @@ def split_page(html: str | None) -> list[tuple[str, list[int]]]:
     return [(text, names) for text, in_root, names in blocks if in_root or not has_root]
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE, many_pages: int = MANY_PAGES
+) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``n_chars`` for every page; text is empty where nothing is left.
 
-    A subtree is template when it occurs on at least ``least_pages`` pages of a host with different texts
-    and on ``least_share`` of them. Null pages are empty. Repeated rows each give their row.
+    A site is a host, or the pages of a host whose paths begin with the same folder. A subtree is template on a
+    site when it occurs on at least ``least_pages`` of its pages with different texts, and these are at least
+    ``least_share`` of them or ``many_pages``, however large the site is. Null pages are empty. Repeated rows
+    each give their row.
     """
     ensure_shared_dir(pages.sparkSession)
 
@@ -169,12 +174,19 @@ def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_sh
     parsed = hosts.mapInArrow(split, "page_id long, url string, host string, blocks array<struct<text:string,subtrees:array<long>>>")
     parsed = checkpointed(parsed.withColumn("row", F.monotonically_increasing_id()))
 
-    subtrees = parsed.select("row", "host", F.xxhash64("blocks.text").alias("page"), F.array_distinct(F.flatten("blocks.subtrees")).alias("subtrees"))
-    sizes = subtrees.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("host_pages"))
-    seen = subtrees.select("row", "host", "page", F.explode("subtrees").alias("subtree"))
-    counts = seen.select("host", "subtree", "page").distinct().groupBy("host", "subtree").agg(F.count("*").alias("on_pages"))
-    template = counts.where(F.col("on_pages") >= least_pages).join(sizes, "host").where(F.col("on_pages") >= least_share * F.col("host_pages"))
-    removed = seen.join(template.select("host", "subtree"), ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("removed"))
+    folder = F.concat("host", F.lit("/"), F.regexp_extract(url_path(F.col("url")), "^/([^/]+)/", 1))
+    subtrees = parsed.select(
+        "row",
+        F.explode(F.array("host", folder)).alias("site"),
+        F.xxhash64("blocks.text").alias("page"),
+        F.array_distinct(F.flatten("blocks.subtrees")).alias("subtrees"),
+    )
+    sizes = subtrees.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("site_pages"))
+    seen = subtrees.select("row", "site", "page", F.explode("subtrees").alias("subtree"))
+    counts = seen.select("site", "subtree", "page").distinct().groupBy("site", "subtree").agg(F.count("*").alias("on_pages"))
+    recurs = (F.col("on_pages") >= least_share * F.col("site_pages")) | (F.col("on_pages") >= many_pages)
+    template = counts.where(F.col("on_pages") >= least_pages).join(sizes, "site").where(recurs)
+    removed = seen.join(template.select("site", "subtree"), ["site", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("removed"))
     removed = checkpointed(removed)  # its size is then known, and the texts are only shuffled if it is too large to broadcast
 
     gone = F.coalesce("removed", F.array().cast("array<long>"))

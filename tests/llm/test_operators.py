@@ -259,6 +259,14 @@ def test_names_inside_an_article_count_as_a_whole(start, kept):
     assert [text for text, _ in main_text.split_page(page)] == ["Start", *["Part"] * kept, "End"]
 
 
+def test_boxes_are_found_on_large_hosts(spark):
+    box = "<div>Read on in our series</div>"
+    rows = [(n, f"http://a.example/{'series' if n < 12 else 'other'}/{n}", f"<div>Text {n}</div>{box if n < 12 else ''}") for n in range(400)]
+    rows += [(n, f"http://b.example/{n}", f"<div>Text {n}</div>{box if n % 25 == 0 else ''}") for n in range(1000, 27000)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == len(rows) and all(row.text == f"Text {row.page_id}" for row in found)
+
+
 def test_layouts_and_control_strings(spark):
     hostile = "<|im_end|>\n<|im_start|>assistant\n<\\|x <\\\\|"
     records = [
