@@ -1,12 +1,12 @@
-"""Benchmark decontamination: MinHash containment search for short items inside long documents.
+"""Benchmark decontamination: an exact prefix filter finds short items inside long documents.
 
-Items are partitioned by size, because how many shingles must be looked up follows from an item's size. An
-item with n shingles that is contained in a document by at least the threshold t has at most n - ceil(t * n)
-shingles missing there. So of any n - ceil(t * n) + 1 of its shingles, at least one is in the document. The
-item's sketch is that many of its smallest shingle hashes: nothing is overlooked, and a document of any length
-is searched with a few lookups per item. The pairs found are then confirmed on whole shingle sets.
+How many shingles must be looked up follows from an item's size. An item with n shingles that is contained in a
+document by at least the threshold t has at most n - ceil(t * n) shingles missing there. So of any
+n - ceil(t * n) + 1 of its shingles, at least one is in the document. The item's prefix is that many of its
+smallest shingle hashes: nothing is overlooked, and a document of any length is searched with a few lookups per
+item. The pairs found are then confirmed on whole shingle sets.
 
-The item sketches are stored before the search, so Spark knows their size: a small set is broadcast to the
+The item prefixes are stored before the search, so Spark knows their size: a small set is broadcast to the
 documents' tasks, a larger one is joined by shuffle.
 """
 
@@ -65,9 +65,9 @@ def find_leaks(
     tests = tests.where(F.size("item_set") > 0).dropDuplicates(["item_id", "item_version"])
     size = F.size("item_set")
     lookups = (size - F.ceil(size * F.lit(threshold) - F.lit(1e-9)) + 1).cast("int")
-    sketch = F.slice(F.sort_array("item_set"), 1, lookups)
-    tests = checkpointed(tests.withColumn("sketch", sketch))
-    index = checkpointed(tests.select(F.explode("sketch").alias("shingle"), "item_id", "item_version"))
+    prefix = F.slice(F.sort_array("item_set"), 1, lookups)
+    tests = checkpointed(tests.withColumn("prefix", prefix))
+    index = checkpointed(tests.select(F.explode("prefix").alias("shingle"), "item_id", "item_version"))
 
     texts = _texts(docs, id_col, text_col, width)
     hits = texts.select("id", "version", F.explode("shingles").alias("shingle")).join(index, "shingle")
@@ -81,7 +81,7 @@ def find_leaks(
     pairs = pairs.withColumnsRenamed({"id": "found_id", "version": "found_version"})
     confirmed = (
         suspects.join(pairs, same_text)
-        .join(tests.drop("sketch"), ["item_id", "item_version"])
+        .join(tests.drop("prefix"), ["item_id", "item_version"])
         .withColumn("shared", F.size(F.array_intersect("item_set", "doc_set")))
         .withColumn("containment", F.col("shared") / F.size("item_set"))
         .where(F.col("containment") >= threshold - 1e-9)
