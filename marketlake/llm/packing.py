@@ -4,7 +4,8 @@ Only lengths matter for packing, and there are at most as many lengths as a sequ
 search runs on a count per length, which stays the same size for any corpus. It repeatedly takes the longest
 length left and completes its sequence by branch and bound: the best-fit filling is the first incumbent,
 fillings that can't waste less are pruned, and a filling without waste ends the search. A filling found once
-is used for as many sequences as its lengths allow.
+is used for as many sequences as its lengths allow. Where the plan takes more sequences than the tokens need,
+the last ones are planned again together, trying all their fillings that no other dominates.
 
 Spark then numbers the pieces of each length and looks up each piece's sequence and place.
 """
@@ -26,6 +27,8 @@ from marketlake.sources.tables import checkpointed, table_path
 
 CAPACITY = 4096
 EFFORT = 2000
+REVISED = 64
+REVISION_EFFORT = 20000
 
 
 def complete_bin(space: int, lengths: list[int], counts: dict[int, int], effort: int = EFFORT) -> list[int]:
@@ -61,6 +64,69 @@ def complete_bin(space: int, lengths: list[int], counts: dict[int, int], effort:
     return best
 
 
+def _fillings(space: int, counts: dict[int, int], slack: int, effort: list[int]) -> Iterator[dict[int, int]]:
+    """How often each length is used in the fillings that waste at most ``slack``, longest lengths first.
+
+    A filling is dominated, and left out, when a length not used could be added or take a shorter one's place.
+    """
+    lengths = sorted(length for length, count in counts.items() if count)
+    below = [0]
+    for length in lengths:
+        below.append(below[-1] + length * counts[length])
+    stack = [(space, len(lengths), {})]
+    while stack and effort[0] > 0:
+        effort[0] -= 1
+        left, at, uses = stack.pop()
+        if left - below[at] > slack:
+            continue
+        if at == 0 or left < lengths[0]:
+            unused = [length for length in lengths if uses.get(length, 0) < counts[length]]
+            if not any(0 < longer - length <= left for length in (0, *uses) for longer in unused):
+                yield uses
+            continue
+        length = lengths[at - 1]
+        for used in range(min(left // length, counts[length]) + 1):
+            stack.append((left - used * length, at - 1, uses | {length: used} if used else uses))
+
+
+def _pack_into(sequences: int, counts: dict[int, int], capacity: int, effort: list[int]) -> list[dict[int, int]] | None:
+    """Fillings that place all pieces in so many sequences, or None if none are found within the effort."""
+    slack = sequences * capacity - sum(length * count for length, count in counts.items())
+    longest = max((length for length, count in counts.items() if count), default=0)
+    if slack < 0 or not longest:
+        return None if slack < 0 else []
+    others = counts | {longest: counts[longest] - 1}
+    for uses in _fillings(capacity - longest, others, slack, effort):
+        rest = _pack_into(sequences - 1, {length: count - uses.get(length, 0) for length, count in others.items()}, capacity, effort)
+        if rest is not None:
+            return [uses | {longest: uses.get(longest, 0) + 1}, *rest]
+    return None
+
+
+def _revise(fillings: list[tuple[dict[int, int], int]], capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Save sequences by planning the last 2, 4, 8 and up to ``REVISED`` again; the present plan stays if none is saved."""
+    sequences = sum(times for _, times in fillings)
+    tokens = sum(length * used * times for uses, times in fillings for length, used in uses.items())
+    size = 2
+    while (sequences - 1) * capacity >= tokens and size <= REVISED:
+        kept, taken, counts = fillings.copy(), 0, {}
+        while kept and taken < size:
+            uses, times = kept.pop()
+            again = min(times, size - taken)
+            taken += again
+            for length, used in uses.items():
+                counts[length] = counts.get(length, 0) + used * again
+            if times > again:
+                kept.append((uses, times - again))
+        found = _pack_into(taken - 1, counts, capacity, [REVISION_EFFORT])
+        if found is None:
+            size *= 2
+        else:
+            sequences += len(found) - taken
+            fillings = kept + [(uses, 1) for uses in found]
+    return fillings
+
+
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int, int]]:
     """Where the pieces of each length go: (length, first rank, ranks, first sequence, pieces per sequence, offset).
 
@@ -68,7 +134,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
     number side by side in each, from the given offset on.
     """
     left = {length: count for length, count in counts.items() if count}
-    lengths, ranks, plan, sequence = sorted(left), dict.fromkeys(left, 0), [], 0
+    lengths, ranks, fillings = sorted(left), dict.fromkeys(left, 0), []
     while lengths:
         longest = lengths[-1]
         left[longest] -= 1
@@ -81,14 +147,20 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
         uses: dict[int, int] = {}
         for length in [longest, *filling]:
             uses[length] = uses.get(length, 0) + 1
-        times, offset = min(left[length] // used for length, used in uses.items()), 0
+        times = min(left[length] // used for length, used in uses.items())
+        fillings.append((uses, times))
+        for length, used in uses.items():
+            left[length] -= times * used
+        lengths = [length for length in lengths if left[length]] if any(not left[length] for length in uses) else lengths
+
+    plan, sequence = [], 0
+    for uses, times in _revise(fillings, capacity):
+        offset = 0
         for length, used in uses.items():
             plan.append((length, ranks[length], times * used, sequence, used, offset))
             ranks[length] += times * used
-            left[length] -= times * used
             offset += length * used
         sequence += times
-        lengths = [length for length in lengths if left[length]] if any(not left[length] for length in uses) else lengths
     return plan
 
 

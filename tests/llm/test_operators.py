@@ -205,6 +205,15 @@ def test_plan_uses_every_piece_once():
     assert used == math.ceil(sum(length * number for length, number in counts.items()) / 4096)
 
 
+def test_plan_revises_its_last_sequences():
+    plan = packing.plan_sequences(Counter([12, 11, 10, 7, 7, 5, 4, 3]), 20)
+    filled = Counter()
+    for length, _, number, first, side_by_side, _ in plan:
+        for at in range(number):
+            filled[first + at // side_by_side] += length
+    assert sorted(filled) == [0, 1, 2] and sum(filled.values()) == 59 and max(filled.values()) <= 20
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(1)
     sounds = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ein", "er"], "cc": ["eau", "ou", "ê", "tion"]}
