@@ -83,7 +83,7 @@ def fit(present: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridg
         return LanguageModel([], np.zeros((GRAMS, 0), np.float32), np.zeros((1, 0), np.float32))
     turn = pd.Series(labels).groupby(labels).cumcount().to_numpy()
     chosen = np.argsort(turn, kind="stable")[: max(landmarks, len(languages))]
-    scaled = (present / np.sqrt(np.maximum(present.sum(axis=1), 1))[:, None]).astype(np.float32)
+    scaled = present * (1 / np.sqrt(np.maximum(present.sum(axis=1), 1))).astype(np.float32)[:, None]
     marks = scaled[chosen].T
     values, vectors = np.linalg.eigh((marks.T @ marks).astype(float))
     solid = values > 1e-6 * values.max()
