@@ -25,6 +25,7 @@ from marketlake.functions.numeric import cents, exact_mean, rounded_div, scaled
 from marketlake.operators.series import (
     latest_rows,
     series_window,
+    nonzero,
     nonzero_mean,
     pct_change_cents,
     trailing,
@@ -93,23 +94,25 @@ def ema_close(prices: DataFrame, stocks: DataFrame, span: int = 30) -> DataFrame
 # --------------------------------------------------------------------------- range and return
 
 
-def _close_range(prices: DataFrame) -> DataFrame:
-    """Lowest and highest non-NULL close per stock (stocks whose lowest close is 0 left out)."""
+def _close_range(prices: DataFrame, stocks: DataFrame, *columns: str, strict: bool = False) -> DataFrame:
+    """Lowest and highest non-NULL close per stock. Stocks whose lowest close is 0 are left out, or fail the query."""
     per_stock = prices.groupBy("stock_id").agg(
         F.min("close_price").alias("price_1yr_ago"), F.max("close_price").alias("recent_price")
     )
-    return per_stock.where(F.col("price_1yr_ago").isNull() | (F.col("price_1yr_ago") != 0)).withColumn(
+    ranged = with_stocks(per_stock, stocks, *columns)
+    return ranged.where(nonzero(F.col("price_1yr_ago"), F.col("recent_price"), strict)).withColumn(
         "pct_change", pct_change_cents(F.col("price_1yr_ago"), F.col("recent_price"))
     )
 
 
-def top_performers(prices: DataFrame, stocks: DataFrame, limit: int = 10) -> DataFrame:
+def top_performers(prices: DataFrame, stocks: DataFrame, limit: int = 10, strict: bool = False) -> DataFrame:
     """Stocks with the largest (highest - lowest) / lowest close, in percent.
 
     The measure is a range, not a return: the lowest and highest close are taken
-    whatever their dates. A stock with no close has NULLs and sorts first.
+    whatever their dates. A stock with no close has NULLs and sorts first. With
+    ``strict`` a lowest close of 0 fails the query; otherwise the stock is left out.
     """
-    ranged = _close_range(prices).join(stocks.select("stock_id", "ticker", "company_name"), "stock_id")
+    ranged = _close_range(prices, stocks, "company_name", strict=strict)
     return (
         ranged.select("ticker", "company_name", "price_1yr_ago", "recent_price", "pct_change")
         .orderBy(F.desc_nulls_first("pct_change"), F.asc("ticker"))
@@ -119,8 +122,7 @@ def top_performers(prices: DataFrame, stocks: DataFrame, limit: int = 10) -> Dat
 
 def top_performers_by_sector(prices: DataFrame, stocks: DataFrame, sectors: DataFrame, per_sector: int = 3) -> DataFrame:
     """The ``per_sector`` stocks with the largest close range in each sector."""
-    ranged = _close_range(prices).join(stocks.select("stock_id", "ticker", "sector_id"), "stock_id")
-    ranged = ranged.join(sectors.select("sector_id", "sector_name"), "sector_id")
+    ranged = _close_range(prices, stocks, "sector_id").join(sectors.select("sector_id", "sector_name"), "sector_id")
     w = Window.partitionBy("sector_name").orderBy(F.desc_nulls_first("pct_change"), F.asc("ticker"))
     return (
         ranged.withColumn("sector_rank", F.row_number().over(w))
@@ -277,15 +279,18 @@ def sector_daily_summary(prices: DataFrame, stocks: DataFrame, sectors: DataFram
 # --------------------------------------------------------------------------- volume
 
 
-def _volume_series(prices: DataFrame, stocks: DataFrame, rows: int) -> DataFrame:
+def _volume_series(prices: DataFrame, stocks: DataFrame, rows: int, strict: bool = False) -> DataFrame:
     series = with_stocks(prices.select("stock_id", "trade_date", "volume"), stocks)
-    return nonzero_mean(with_volume_ratio(series, rows))
+    return nonzero_mean(with_volume_ratio(series, rows), strict)
 
 
-def volume_spikes(prices: DataFrame, stocks: DataFrame, rows: int = 30, limit: int = 15) -> DataFrame:
-    """The stock-days with the highest volume relative to the trailing mean (spike included)."""
+def volume_spikes(prices: DataFrame, stocks: DataFrame, rows: int = 30, limit: int = 15, strict: bool = False) -> DataFrame:
+    """The stock-days with the highest volume relative to the trailing mean (spike included).
+
+    With ``strict`` a trailing mean of 0 fails the query; otherwise its rows are left out.
+    """
     return (
-        _volume_series(prices, stocks, rows)
+        _volume_series(prices, stocks, rows, strict)
         .select(*VOLUME_COLUMNS)
         .orderBy(F.desc_nulls_first("volume_ratio"), F.asc("ticker"), F.asc("trade_date"))
         .limit(limit)

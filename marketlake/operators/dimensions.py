@@ -45,27 +45,30 @@ def _first(df: DataFrame, keys: list[str], order: list[Column], fields: list[str
 # --------------------------------------------------------------------------- listings
 
 
-def listing_rejections(listing: DataFrame) -> DataFrame:
-    """Listing records the stocks table cannot hold, with the first reason that applies."""
+def listing_rejections(listing: DataFrame, sectors_too: bool = False) -> DataFrame:
+    """Listing records with the first reason why the stocks table (or with ``sectors_too``, sectors) cannot hold them."""
     reason = (
         F.when(too_long("ticker", 10), F.lit("ticker_too_long"))
         .when(F.col("company_name").isNull(), F.lit("company_name_missing"))
         .when(too_long("company_name", 200), F.lit("company_name_too_long"))
         .when(too_long("country", 50), F.lit("country_too_long"))
+        .when(too_long("sector_name", 100) & F.lit(sectors_too), F.lit("sector_name_too_long"))
     )
     return listing.withColumn("reason", reason)
 
 
-def new_listings(listing: DataFrame, stocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+def new_listings(listing: DataFrame, stocks: DataFrame, sectors_too: bool = False) -> tuple[DataFrame, DataFrame]:
     """Accepted first records of tickers not yet in stocks, and the rejected records.
 
     Per ticker the earliest record by updated_at wins; ties among differing
-    records go to the smaller company_name (exact repeats count once).
+    records go to the smaller company_name, then the smaller sector_name, NULL last
+    (exact repeats count once).
     """
-    judged = listing_rejections(listing)
+    judged = listing_rejections(listing, sectors_too)
     accepted = judged.where(F.col("reason").isNull())
     fields = ["company_name", "sector_name", "country", "is_active"]
-    first = _first(accepted, ["ticker"], [F.col("updated_at"), F.col("company_name")], fields + ["updated_at"])
+    order = [F.col("updated_at"), F.col("company_name"), F.col("sector_name").isNull(), F.col("sector_name")]
+    first = _first(accepted, ["ticker"], order, fields + ["updated_at"])
     fresh = first.join(stocks.select("ticker"), "ticker", "left_anti")
     rejected = judged.where(F.col("reason").isNotNull())
     return fresh, rejected

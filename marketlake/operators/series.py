@@ -74,9 +74,22 @@ def with_volume_ratio(df: DataFrame, rows: int = 30) -> DataFrame:
     )
 
 
-def nonzero_mean(df: DataFrame) -> DataFrame:
-    """Drop rows whose trailing mean volume is exactly zero (a division by zero)."""
-    return df.where(~((F.col("_vol_n") > 0) & (F.col("_vol_sum") == 0)))
+def nonzero(denominator: Column, numerator: Column, strict: bool = False) -> Column:
+    """A filter that leaves out rows whose denominator is zero. With ``strict`` the query fails on them instead.
+
+    As in SQL, dividing NULL by zero is no failure. The message names the row's ticker, so Spark can only test rows
+    that a join with stocks has kept.
+    """
+    kept = denominator.isNull() | (denominator != 0)
+    if not strict:
+        return kept
+    failure = F.raise_error(F.concat(F.lit("division by zero for "), F.col("ticker"))).cast("boolean")
+    return F.when(~kept & numerator.isNotNull(), failure).otherwise(kept)
+
+
+def nonzero_mean(df: DataFrame, strict: bool = False) -> DataFrame:
+    """Drop rows whose trailing mean volume is exactly zero (a division by zero), or fail on them."""
+    return df.where(nonzero(F.col("_vol_sum"), F.col("volume"), strict))
 
 
 def with_daily_return(df: DataFrame, out: str = "daily_return") -> DataFrame:

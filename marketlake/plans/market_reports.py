@@ -36,10 +36,10 @@ def ema_close(spark: SparkSession, tables_dir: str, span: int = 30) -> DataFrame
     return A.ema_close(t.daily_prices, t.stocks, span)
 
 
-def top_performers(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
-    """Stocks with the widest close range, (highest - lowest) / lowest in percent."""
+def top_performers(spark: SparkSession, tables_dir: str, limit: int = 10, strict: bool = False) -> DataFrame:
+    """Stocks with the widest close range, (highest - lowest) / lowest in percent; strict fails on a lowest close of 0."""
     t = Tables(spark, tables_dir)
-    return A.top_performers(t.daily_prices, t.stocks, limit)
+    return A.top_performers(t.daily_prices, t.stocks, limit, strict)
 
 
 def top_performers_by_sector(spark: SparkSession, tables_dir: str, per_sector: int = 3) -> DataFrame:
@@ -96,10 +96,10 @@ def sector_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.sector_daily_summary(t.daily_prices, t.stocks, t.sectors)
 
 
-def volume_spikes(spark: SparkSession, tables_dir: str, rows: int = 30, limit: int = 15) -> DataFrame:
-    """The stock-days with the highest volume relative to the trailing 30-row mean."""
+def volume_spikes(spark: SparkSession, tables_dir: str, rows: int = 30, limit: int = 15, strict: bool = False) -> DataFrame:
+    """The stock-days with the highest volume relative to the trailing 30-row mean; strict fails on a mean of 0."""
     t = Tables(spark, tables_dir)
-    return A.volume_spikes(t.daily_prices, t.stocks, rows, limit)
+    return A.volume_spikes(t.daily_prices, t.stocks, rows, limit, strict)
 
 
 def volume_anomalies(spark: SparkSession, tables_dir: str, rows: int = 30) -> DataFrame:
@@ -183,7 +183,7 @@ def learned_volume_anomalies(spark: SparkSession, tables_dir: str, z: float = 3.
 
 
 def strict_division_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stocks and stock-days with a zero denominator, which the range and volume reports leave out."""
+    """Stocks and stock-days with a zero denominator, which fail strict range and volume reports; others leave them out."""
     t = Tables(spark, tables_dir)
     return V.zero_denominators(t.daily_prices, t.stocks)
 

@@ -78,16 +78,14 @@ def column_defaults(spark: SparkSession, tables_dir: str, load_time: dt.datetime
 # --------------------------------------------------------------------------- dimension and financials loads
 
 
-def load_dimensions(spark: SparkSession, tables_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
-    """Insert new sectors and stocks from the listing feed; returns the inserted stocks.
+def add_listings(wh: Warehouse, listing: DataFrame, run: str, load_time: dt.datetime | None = None, sectors_too: bool = False) -> DataFrame:
+    """Insert the sectors and stocks that a listing feed adds to a warehouse; returns the inserted stocks' records.
 
-    Rejected records are written with their reason to the run's ``rejected`` folder.
+    What is rejected goes to the run's ``rejected`` folder with its reason. With ``sectors_too`` that includes
+    records whose sector name is too long; otherwise their stock is stored without a sector.
     """
     load_time = load_time or dt.datetime.now().replace(microsecond=0)
-    run = new_run_dir(spark, "dimension-load")
-    wh = Warehouse(spark, f"{run}/warehouse", base=tables_dir)
-    listing = Tables(spark, tables_dir).listing_feed
-    fresh, rejected = D.new_listings(listing, wh.table("stocks"))
+    fresh, rejected = D.new_listings(listing, wh.table("stocks"), sectors_too)
     rejected.write.parquet(f"{run}/rejected")
     fresh = _stage(fresh, f"{run}/new_stocks")
 
@@ -101,26 +99,42 @@ def load_dimensions(spark: SparkSession, tables_dir: str, load_time: dt.datetime
         "created_at", F.lit(load_time).cast("timestamp_ntz")
     )
     _record_and_append(wh, "stocks", "stock_id", _stage(stocks, f"{run}/stocks_rows"))
+    return fresh
+
+
+def load_dimensions(spark: SparkSession, tables_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
+    """Insert new sectors and stocks from the listing feed; returns the inserted stocks.
+
+    Rejected records are written with their reason to the run's ``rejected`` folder.
+    """
+    run = new_run_dir(spark, "dimension-load")
+    wh = Warehouse(spark, f"{run}/warehouse", base=tables_dir)
+    fresh = add_listings(wh, Tables(spark, tables_dir).listing_feed, run, load_time)
     return fresh.select("ticker", "company_name", "sector_name", "country", "is_active")
 
 
-def load_financials(spark: SparkSession, tables_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
-    """Store the first accepted report per stock, quarter and year; returns the stored quarters.
+def add_financials(wh: Warehouse, reports: DataFrame, run: str, load_time: dt.datetime | None = None) -> DataFrame:
+    """Store the first accepted report of every stock and quarter that a warehouse lacks; returns the stored rows.
 
     Rejected rows are written with their reason to the run's ``rejected`` folder.
     """
     load_time = load_time or dt.datetime.now().replace(microsecond=0)
-    run = new_run_dir(spark, "financials-load")
-    wh = Warehouse(spark, f"{run}/warehouse", base=tables_dir)
-    t = Tables(spark, tables_dir)
-    first, rejected = D.first_reports(t.financials_feed, wh.table("stocks"))
+    first, rejected = D.first_reports(reports, wh.table("stocks"))
     rejected.write.parquet(f"{run}/rejected")
     keys = ["stock_id", "fiscal_quarter", "fiscal_year"]
     new = first.join(wh.table("financials").select(*keys), keys, "left_anti")
     rows = D.new_ids(new, wh.max_id("financials", "financial_id"), keys, "financial_id")
     staged = _stage(rows.withColumn("created_at", F.lit(load_time).cast("timestamp_ntz")), f"{run}/new_financials")
     _record_and_append(wh, "financials", "financial_id", staged)
-    return staged.select(*keys, *D.FINANCIAL_TYPES)
+    return staged
+
+
+def load_financials(spark: SparkSession, tables_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
+    """Store the first accepted report per stock, quarter and year; returns the stored quarters."""
+    run = new_run_dir(spark, "financials-load")
+    wh = Warehouse(spark, f"{run}/warehouse", base=tables_dir)
+    staged = add_financials(wh, Tables(spark, tables_dir).financials_feed, run, load_time)
+    return staged.select("stock_id", "fiscal_quarter", "fiscal_year", *D.FINANCIAL_TYPES)
 
 
 def listing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

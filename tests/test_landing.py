@@ -10,7 +10,10 @@ import tempfile
 import pytest
 
 from marketlake.operators import feed as FD
-from marketlake.sources.landing import read_landed_bars
+from marketlake.plans import price_load
+from marketlake.sources.landing import read_landed_bars, ticker_history
+from marketlake.sources.tables import new_run_dir
+from marketlake.sources.warehouse import Warehouse
 
 # Made-up vendor history files for two made-up tickers.
 FILES = {
@@ -64,3 +67,75 @@ def test_landing_time_ignores_session_zone(spark, landing):
 def test_landed_bars_feed_the_feed_checks(spark, landing):
     quality = {r.ticker: (r.rows, r.bad_close_rows, r.passed) for r in FD.feed_quality(read_landed_bars(spark, landing)).collect()}
     assert quality == {"AAA": (4, 1, False), "BBB": (2, 1, False)}
+
+
+HISTORY = "ticker string, bar_date string, open double, high double, low double, close double, volume double, landed_at timestamp, landed_file string, row_in_file int"
+
+
+@pytest.fixture(scope="module")
+def deliveries(spark):
+    """Made-up deliveries, with tickers that are easily changed on the way."""
+    rows = []
+    for ticker in ("0700", "700", " AB", "ab", "AB", "ÉÑ", "1E5", "None"):
+        for number in range(6):
+            close = [10.25, None, float("nan"), 10.005, 0.1 + 0.2, 1e-7][number]
+            landed = dt.datetime(2024, 3, 10, 1, 2, 3, 456789) - dt.timedelta(days=number % 2)
+            bar = (ticker, f"2024-03-0{number % 4 + 1} 00:00:00+09:00", close, close, close, close, 5.0 + number, landed, f"x/{ticker}/{number % 2}", number)
+            rows += [bar] * (1 + number % 3)
+    return spark.createDataFrame(rows, HISTORY)
+
+
+@pytest.fixture(scope="module")
+def bundled(deliveries):
+    """The deliveries in files of all formats, one folder for each ticker."""
+    root = tempfile.mkdtemp(prefix="bundled-")
+    names = ["ticker", "Date", "Open", "High", "Low", "Close", "Volume", "landed_at", "landed_file", "row_in_file"]
+    files = deliveries.toDF(*names).selectExpr(*names[1:7], "0d as Dividends", "0d as `Stock Splits`", *names[7:], "ticker")
+    for number, fmt in enumerate(("json", "csv", "parquet")):
+        writer = files.where(f"row_in_file % 3 = {number}").write.mode("append").partitionBy("ticker").format(fmt).option("header", "true")
+        writer.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("ignoreLeadingWhiteSpace", "false").save(root)
+    return root
+
+
+def test_bundled_files_of_all_formats_keep_every_value(spark, deliveries, bundled):
+    found = read_landed_bars(spark, bundled, bundled=True).select(*deliveries.columns)
+    assert found.dtypes == deliveries.dtypes
+    assert sorted(map(str, found.collect())) == sorted(map(str, deliveries.collect()))
+
+
+def test_load_of_files_equals_load_of_the_feed(spark, deliveries, bundled):
+    tickers = ["0700", " AB", "ab", "ÉÑ", "1E5", "missing", "None"]
+    requests = spark.createDataFrame([(t,) for t in tickers + ["0700"]], "ticker string")
+    listed = spark.createDataFrame([(n, t) for n, t in enumerate(tickers[:-1])], "stock_id long, ticker string")
+    loads = []
+    for load, source in ((price_load.load_prices, deliveries), (price_load.load_landed_files, bundled)):
+        warehouse = Warehouse(spark, new_run_dir(spark, "test"))
+        warehouse.append("stocks", listed)
+        options = {} if load is price_load.load_prices else {"bundled": True}
+        runs = [load(spark, warehouse, source, requests, **options) for _ in range(2)]
+        prices = warehouse.table("daily_prices").drop("price_id", "created_at")
+        loads.append([sorted(map(str, frame.collect())) for frame in (prices, *(run.report for run in runs))])
+        assert runs[0].inserted.count() == 5 * 4 and runs[1].inserted.count() == 0
+    assert loads[0] == loads[1]
+
+
+@pytest.fixture(scope="module")
+def history(spark, landing):
+    return ticker_history(spark, landing, "AAA", "5d", dt.date(2024, 3, 5))
+
+
+def test_history_has_the_normalised_columns(history):
+    assert history.columns == ["date", "ticker", "open", "high", "low", "close", "volume"]
+
+
+def test_history_has_rows_of_its_ticker_only(history):
+    assert {row.ticker for row in history.collect()} == {"AAA"} and history.count() == 3
+
+
+def test_history_closes_are_positive(history):
+    assert history.where("close > 0").count() == history.count()
+
+
+def test_history_reads_only_the_tickers_folders(history):
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ticker" in plan and "PartitionFilters: []" not in plan

@@ -177,3 +177,17 @@ def test_long_chain_is_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)], "a long, b long")
     found = MM.connected_components(links).collect()
     assert len(found) == 301 and {r.component for r in found} == {0}
+
+
+def test_clusters_separate_calm_and_wild_stocks(spark):
+    rng = np.random.default_rng(6)
+    closes = {n: (100 * np.cumprod(1 + rng.normal(0, 0.002 if n < 6 else 0.08, 300))).round(2).clip(0.5).tolist() for n in range(12)}
+    found = MM.return_clusters(_prices_frame(spark, closes), _stocks_frame(spark, {n: (f"T{n:02}", 1) for n in closes}), k=2).collect()
+    cluster = {r.ticker: r.cluster for r in found}
+    assert len({cluster[f"T{n:02}"] for n in range(6)}) == 1 and len({cluster[f"T{n:02}"] for n in range(6, 12)}) == 1
+    assert cluster["T00"] != cluster["T11"]
+
+
+def test_short_histories_have_no_cluster(spark):
+    found = MM.return_clusters(_prices_frame(spark, {n: [5.0, 6.0] for n in range(5)}), _stocks_frame(spark, {n: (f"T{n}", 1) for n in range(5)})).collect()
+    assert len(found) == 5 and {r.cluster for r in found} == {None}
