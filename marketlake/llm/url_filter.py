@@ -2,7 +2,8 @@
 
 Each host has a tree of path segments. From the root down, branches become one wildcard where they are
 rare (few pages of their own) or where their labelled pages look statistically like those of their siblings.
-Numbers count as one branch. The remaining paths of the tree are templates. A template is rejected when the
+Numbers count as one branch. The tree goes as deep as paths do, but few pages that share a template are not
+told apart further. The remaining paths of the tree are templates. A template is rejected when the
 share of good pages under it, smoothed towards the share of all labelled pages, is too low.
 
 The tree is built from page counts per path shape, so its size follows the number of shapes, not of pages.
@@ -23,7 +24,6 @@ RULES = (
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 )
-DEPTH = 4
 WILDCARD = "*"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -47,15 +47,15 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
-def _segments(path: Column) -> list[Column]:
-    """The first segments of a path with numbers as ``#``; the last of them holds all that is left."""
-    parts = F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "#"), "/", DEPTH)
-    return [F.coalesce(F.get(parts, F.lit(level)), F.lit("")).alias(f"s{level}") for level in range(DEPTH)]
+def path_shape(path: Column) -> Column:
+    """A path without its first slash and with all numbers as ``#``."""
+    return F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "#")
 
 
 def _generalise(shapes: DataFrame, level: int, rare: float, similar: float) -> DataFrame:
     """Extend each shape's ``template`` by one segment, literal or wildcard."""
-    segment = f"s{level}"
+    segment = "segment"
+    shapes = shapes.withColumn(segment, F.get("segments", F.lit(level)))
     counts = [F.sum(name).alias(name) for name in ("pages", "good", "bad")]
     branches = shapes.groupBy("host", "template", segment).agg(*counts)
     parents = branches.groupBy("host", "template").agg(
@@ -73,10 +73,16 @@ def _generalise(shapes: DataFrame, level: int, rare: float, similar: float) -> D
     return (
         shapes.join(choice, ["host", "template", segment])
         .withColumn("template", F.when(F.col("chosen") == "", F.col("template")).otherwise(F.concat("template", F.lit("/"), "chosen")))
-        .drop("chosen")
+        .drop("chosen", segment)
     )
 
 
+def _mark_open(shapes: DataFrame, level: int, rare: float) -> DataFrame:
+    """Mark the shapes whose templates go on: they have a segment at this level, and enough pages share their template."""
+    nodes = shapes.groupBy("host", "template").agg((F.sum("pages") >= rare).alias("frequent"))
+    return shapes.join(nodes, ["host", "template"]).withColumn("open", F.col("frequent") & (F.size("segments") > level)).drop("frequent")
+
+
 def learn_templates(
     pages: DataFrame, rare: float = 3.0, similar: float = 1.96, weight: float = 10.0, least_good: float = 0.5
 ) -> DataFrame:
@@ -88,21 +94,21 @@ def learn_templates(
     templates are allowed.
     """
     ensure_shared_dir(pages.sparkSession)
-    shape = ["host", *(f"s{level}" for level in range(DEPTH))]
-    counted = pages.select("host", *_segments(F.col("path")), "good").groupBy(*shape)
-    shapes = checkpointed(
-        counted.agg(
-            F.count("*").alias("pages"), F.count_if(F.col("good")).alias("good"), F.count_if(~F.col("good")).alias("bad")
-        ).withColumn("template", F.lit(""))
-    )
-    overall = shapes.agg(F.sum("good"), F.sum("bad")).first()
+    counted = pages.select("host", path_shape(F.col("path")).alias("shape"), "good").groupBy("host", "shape")
+    counted = counted.agg(F.count("*").alias("pages"), F.count_if(F.col("good")).alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    counted = checkpointed(counted.select("*", F.split("shape", "/").alias("segments"), F.lit("").alias("template")))
+    overall = counted.agg(F.sum("good"), F.sum("bad")).first()
     good, bad = overall[0] or 0, overall[1] or 0
     prior = good / (good + bad) if good + bad else 1.0
-    for level in range(DEPTH):
-        shapes = checkpointed(_generalise(shapes, level, rare, similar))
+
+    marked, level = checkpointed(_mark_open(counted, 0, rare)), 0
+    shapes = marked.where("not open")
+    while not (left := marked.where("open")).isEmpty():
+        marked = checkpointed(_mark_open(_generalise(left, level, rare, similar), level + 1, rare))
+        shapes, level = shapes.unionByName(marked.where("not open")), level + 1
     purity = (F.sum("good") + weight * prior) / (F.sum("good") + F.sum("bad") + weight)
     templates = shapes.groupBy("host", "template").agg(purity.alias("purity"))
-    return shapes.select(*shape, "template").join(templates, ["host", "template"]).withColumn(
+    return shapes.select("host", "shape", "template").join(templates, ["host", "template"]).withColumn(
         "judged", F.when(F.col("purity") < least_good, F.lit("block")).otherwise(F.lit("allow"))
     )
 
@@ -117,12 +123,11 @@ def filter_urls(pages: DataFrame, labels: DataFrame, rules: tuple[tuple[str, str
     sites = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     known = labels.groupBy("page_id").agg(F.min("good").alias("good"))
     templates = learn_templates(sites.join(known, "page_id", "left"), **options)
-    shape = ["host", *(f"s{level}" for level in range(DEPTH))]
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.coalesce(*(F.when(F.col("rule") == text, F.lit(verdict)) for text, verdict in rules), F.col("judged"))
     return (
-        sites.select("*", *_segments(F.col("path")), rule.alias("rule"))
-        .join(templates, shape)
+        sites.select("*", path_shape(F.col("path")).alias("shape"), rule.alias("rule"))
+        .join(templates, ["host", "shape"])
         .select("page_id", "host", "path", "rule", by_rule.alias("verdict"), "template", "purity")
     )
 

@@ -309,12 +309,36 @@ def test_urls_follow_rules_then_templates(spark):
 
 
 @pytest.mark.parametrize("bad", [240, 160])
-def test_a_large_branch_is_judged_apart_from_rare_ones(spark, bad):
+@pytest.mark.parametrize("good, casino", [("", "casino/"), ("x/y/z/good/", "x/y/z/casino/"), ("1/b/c/d/e/f/g/h/", "1/b/c/d/e/f/g/casino/")])
+def test_a_large_branch_is_judged_apart_from_rare_ones(spark, bad, good, casino):
     slugs = ["".join(chr(97 + int(digit)) for digit in str(n)) for n in range(200 + bad)]
-    urls = [(n, f"http://a.example.net/{'' if n < 200 else 'casino/'}{slug}") for n, slug in enumerate(slugs)]
-    labels = spark.createDataFrame([(n, n < 200) for n, _ in urls], "page_id long, good boolean")
+    urls = [(n, f"http://a.example.net/{good if n < 200 else casino}{slug}") for n, slug in enumerate(slugs)]
+    urls.append((1000, "http://a.example.net/" + "trap/" * 300))
+    labels = spark.createDataFrame([(n, n < 200) for n, _ in urls[:-1]], "page_id long, good boolean")
     found = url_filter.filter_urls(spark.createDataFrame(urls, "page_id long, url string"), labels).collect()
-    assert len(found) == len(urls) and all(row.verdict == ("allow" if row.page_id < 200 else "block") for row in found)
+    assert len(found) == len(urls)
+    assert all(row.verdict == ("allow" if row.page_id < 200 else "block") for row in found if row.page_id < 1000)
+
+
+def test_hosts_paths_and_rules_in_plain_python(spark):
+    urls = [None, "", "x", "://", "http://", "a://B.org?q/es/", "http://example.ORG/es/", "http://Example.org/en/12/a#b", "http://myexample.org/es/"]
+    urls += ["//x://y.com/fr/\nz?a", "http://É.com/de", "http://com/de/", "http://a.com/de//", "http://org", "u://a.org:80/es/", "http://example.org.com/fr/#/de/"]
+    expected = {}
+    for number, url in enumerate(urls):
+        rest = (url or "").partition("://")[2]
+        cut = min((rest.find(c) for c in "/?#" if c in rest), default=len(rest))
+        host = "".join(c.lower() if c.isascii() else c for c in rest[:cut])
+        path = rest[cut:].partition("#")[0].partition("?")[0]
+        fits = [
+            rule for rule, _ in url_filter.RULES
+            if f".{host}".endswith("." + rule.partition("/")[0]) and path.startswith("/" + rule.partition("/")[2])
+        ]
+        expected[number] = (host, path, max(fits, key=len, default=None))
+    labels = spark.createDataFrame([], "page_id long, good boolean")
+    found = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), labels).collect()
+    assert {r.page_id: (r.host, r.path, r.rule) for r in found} == expected
+    verdicts = dict(url_filter.RULES)
+    assert all(r.verdict == verdicts.get(r.rule, "allow") for r in found)
 
 
 def test_empty_tables_give_empty_results(spark, empty):
