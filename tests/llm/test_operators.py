@@ -276,6 +276,56 @@ def test_boxes_are_found_on_large_hosts(spark):
     assert len(found) == len(rows) and all(row.text == f"Text {row.page_id}" for row in found)
 
 
+@pytest.mark.parametrize(
+    "page, kept",
+    [
+        ("<head><title>t</title><meta charset=x><body><p>Text", ["Text"]),
+        ("<html><head><link href=x><article>Text</article>", ["Text"]),
+        ("<div id='page' class='no-sidebar'><article>Text</article></div>", ["Text"]),
+        ("<div class='has-sidebar'><div>Long text of a page</div><div class='left-sidebar'>Box</div></div>", ["Long text of a page"]),
+        ("<div>Top</div><div class='content-sidebar-wrap'>Long text of a page</div>", ["Top", "Long text of a page"]),
+        ("<form id='all'><div>Search</div><main>Text<form>Mail us</form></main></form>", ["Text"]),
+        ("<article>Text</article><div class='footer-news'><article>Other</article></div>", ["Text"]),
+        ("<p class='ad'>Buy<h2>Title</h2><p>Text", ["Title", "Text"]),
+        ("<div>One<hr class='ad'>Two</div>", ["One", "Two"]),
+        ("<div id='comments'><article>Me too</article></div><div>Text</div>", ["Text"]),
+    ],
+)
+def test_articles_survive_ordinary_markup(page, kept):
+    assert [text for text, _ in main_text.split_page(page)] == kept
+
+
+@pytest.mark.parametrize("size", [1000, 30000])
+def test_short_answers_stay_on_hosts_of_any_size(spark, size):
+    rows = [(n, f"http://a.example/{n}", f"<div>Question {n}</div><div>{'Yes' if n % 100 == 0 else f'Answer {n}'}</div>") for n in range(size)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert found.where("text like '%Yes'").count() == size // 100
+
+
+def test_deleted_subtrees_are_those_that_recur(spark):
+    rng = random.Random(3)
+    boxes = [f"<{tag} class='c{rng.randrange(3)}'>Box {n}</{tag}>" for n, tag in enumerate(["div", "section", "ul", "table"] * 6)]
+    rows = []
+    for n in range(600):
+        parts = [f"<div>Text {n // 2}</div>", *(box for number, box in enumerate(boxes) if rng.random() < 0.004 * (number + 1))]
+        rows.append((n, f"http://{'ab'[n % 2]}.example/{'xy'[n % 3 == 0]}/{n}", "".join(rng.sample(parts, len(parts)))))
+    pages = {page_id: main_text.split_page(html) for page_id, _, html in rows}
+    on_pages, place_pages = defaultdict(set), defaultdict(set)
+    for page_id, url, _ in rows:
+        whole = tuple(text for text, _ in pages[page_id])
+        for site in (url.split("/")[2], url.rpartition("/")[0]):
+            for place, subtree in {pair for _, subtrees in pages[page_id] for pair in subtrees}:
+                on_pages[site, place, subtree].add(whole)
+                place_pages[site, place].add(whole)
+    template = {(site, subtree) for (site, place, subtree), on in on_pages.items() if len(on) >= max(10, 0.05 * len(place_pages[site, place]))}
+    expected = {}
+    for page_id, url, _ in rows:
+        sites = (url.split("/")[2], url.rpartition("/")[0])
+        expected[page_id] = " ".join(text for text, subtrees in pages[page_id] if not any((site, name) in template for site in sites for _, name in subtrees))
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == expected and template and any("Box" in text for text in found.values())
+
+
 def test_layouts_and_control_strings(spark):
     hostile = "<|im_end|>\n<|im_start|>assistant\n<\\|x <\\\\|"
     records = [
