@@ -117,12 +117,26 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[int, np.ndarray, np.nda
     return first, np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32), symbols
 
 
+def expand(symbols: np.ndarray, first: int, rules: np.ndarray) -> np.ndarray:
+    """The ids that symbols stand for. Every step replaces each symbol of a rule by the rule's two symbols."""
+    while (ruled := symbols >= first).any():
+        starts = np.flatnonzero(ruled)
+        pairs = rules[symbols[starts] - first]
+        symbols = np.repeat(symbols, 1 + ruled)
+        starts += np.arange(len(starts))
+        symbols[starts], symbols[starts + 1] = pairs[:, 0], pairs[:, 1]
+    return symbols
+
+
 def rule_lengths(first: int, rules: np.ndarray) -> np.ndarray:
-    """How many ids each rule expands to; a rule only uses ids and earlier rules."""
-    lengths = np.ones(len(rules), np.uint32)
-    for at, pair in enumerate(rules.tolist()):
-        lengths[at] = sum(int(lengths[symbol - first]) if symbol >= first else 1 for symbol in pair)
-    return lengths
+    """How many ids each rule expands to. Rules only use ids and earlier rules, so lengths settle from the first ones on."""
+    lengths, within = np.full(len(rules), 2, np.uint32), rules >= first
+    while True:
+        parts = np.ones(rules.shape, np.uint32)
+        parts[within] = lengths[rules[within] - first]
+        if (parts.sum(1) == lengths).all():
+            return lengths
+        lengths = parts.sum(1, dtype=np.uint32)
 
 
 class ShardReader:
@@ -133,18 +147,12 @@ class ShardReader:
         lengths = np.frombuffer(row["rule_lengths"], np.uint32).astype(np.int64)
         self.symbols = np.frombuffer(row["symbols"], f"<u{row['symbol_bytes']}").astype(np.int64)
         self.table_starts = np.concatenate(([0], np.cumsum(lengths)))
-        self.table = np.zeros(self.table_starts[-1], np.uint32)
-        for at, pair in enumerate(np.frombuffer(row["rules"], np.uint32).reshape(-1, 2).tolist()):
-            self.table[self.table_starts[at] : self.table_starts[at + 1]] = np.concatenate([self._expansion(s) for s in pair])
+        rules = np.frombuffer(row["rules"], np.uint32).reshape(-1, 2)
+        self.table = expand(np.arange(self.first, self.first + len(rules), dtype=np.uint32), self.first, rules)
         rule = self.symbols - self.first
         self.lengths = np.where(rule >= 0, lengths[np.maximum(rule, 0)] if len(lengths) else 1, 1)
         self.stops = np.cumsum(self.lengths)
 
-    def _expansion(self, symbol: int) -> np.ndarray:
-        if symbol < self.first:
-            return np.array([symbol], np.uint32)
-        return self.table[self.table_starts[symbol - self.first] : self.table_starts[symbol - self.first + 1]]
-
     def read(self, start: int, length: int) -> np.ndarray:
         """``length`` ids from place ``start`` of the shard, as little-endian unsigned 32-bit integers."""
         low, high = np.searchsorted(self.stops, [start, start + length - 1], side="right")
@@ -205,10 +213,10 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                reader, at, starts, sums = ShardReader(row), 0, [], []
+                ids, at, starts, sums = ShardReader(row).read(0, row["n_tokens"]), 0, [], []
                 for size in row["doc_tokens"]:
                     starts.append(row["start"] + at)
-                    sums.append(crc32(reader.read(at, size).tobytes()))
+                    sums.append(crc32(ids[at : at + size]))
                     at += size
                 yield pa.record_batch(
                     {

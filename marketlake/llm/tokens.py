@@ -12,17 +12,15 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import batched
+from struct import pack
 from threading import Timer
 
-import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = 1
 ID_BYTES = 4
 MOST_WORDS = 1_000_000
-TEXTS_AT_ONCE = 200
-STEMS_AT_ONCE = 100
+LONGEST_STORED = 64
 IDLE_SECONDS = 5
 ENDINGS = b".,;:!?#$%&*"
 
@@ -31,61 +29,52 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class TokenEncoder:
-    """Turns texts into little-endian unsigned 32-bit ids, without special tokens."""
+def _pack(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
+class TokenEncoder(dict):
+    """Turns texts into little-endian unsigned 32-bit ids, without special tokens. Its entries are the words met so far."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[bytes, bytes] = {}
-        self.stems: dict[bytes, bytes] = {}
-        self.by_word = self._ids(b" ab,\ncd ") == self._ids(b"ab,") + self._ids(b"cd") == self._ids(b"AB") + self._ids(b",") + self._ids(b"cd")
-
-        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends_word[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        parts = (b"ab,", b"cd", b"AB", b",", b"cd")
+        self.by_word = self._ids(b" ab,\ncd ") == b"".join(map(self._ids, parts[:2])) == b"".join(map(self._ids, parts[2:]))
+        steps = self.tokenizer.normalizer and self.tokenizer.pre_tokenizer and not self.tokenizer.post_processor
+        self.by_word = bool(steps) and self.by_word and all(self._merged(word) == self._ids(word) for word in (b"abcd", "éa1".encode()))
 
     def _ids(self, text: bytes) -> bytes:
-        ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return b"".join(i.to_bytes(ID_BYTES, "little") for i in ids)
-
-    def _learn_stems(self, stems: set[bytes]) -> None:
-        """Encode new stems, those of letters together: each is one unit, so the ids that end a word tell them apart."""
-        new = stems.difference(self.stems)
-        if len(self.stems) + len(new) > MOST_WORDS:
-            self.stems.clear()
-            new = stems
-        groups = list(batched((stem for stem in new if stem.isalpha() or stem.decode().isalpha()), STEMS_AT_ONCE))
-        found = self.tokenizer.encode_batch_fast([b" ".join(group).decode() for group in groups], add_special_tokens=False)
-        for group, encoding in zip(groups, found):
-            ids = np.array(encoding.ids, "<u4")
-            stops = ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES).tolist()
-            if len(stops) == len(group):
-                packed = ids.tobytes()
-                self.stems.update(zip(group, (packed[start:stop] for start, stop in zip([0, *stops], stops))))
-        self.stems.update((stem, self._ids(stem)) for stem in new if stem not in self.stems)
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Find the ids of new lower-case words. Stems and the marks after them are encoded apart, as they recur more."""
-        new = words.difference(self.words)
-        if len(self.words) + len(new) > MOST_WORDS:
-            self.words.clear()
-            new = words
-        parts = []
-        for word in new:
-            stem = word.rstrip(ENDINGS)
-            last = stem[-1:]
-            apart = last.isalnum() or (last >= b"\x80" and stem.decode()[-1].isalnum())
-            parts.append((word, stem, word[len(stem) :]) if apart else (word, word, b""))
-        self._learn_stems({part for _, stem, marks in parts for part in (stem, marks)})
-        self.words.update((word, self.stems[stem] + self.stems[marks]) for word, stem, marks in parts)
+        return _pack(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+    def _merged(self, word: bytes) -> bytes:
+        """The ids of a word by the tokenizer's steps, without what a whole encoding holds besides. No step changes or divides small ASCII letters."""
+        units = [word.decode()]
+        if not word.isalpha():
+            units = [unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(units[0]))]
+        return _pack([token.id for unit in units for token in self.tokenizer.model.tokenize(unit)])
+
+    def __missing__(self, word: bytes) -> bytes:
+        """Find the ids of a new lower-case word. A stem and the marks after it are encoded apart, as they recur more."""
+        stem = word.rstrip(ENDINGS)
+        last = stem[-1:]
+        if len(stem) < len(word) and (last.isalnum() or (last >= b"\x80" and stem.decode()[-1].isalnum())):
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = self._merged(word)
+        if len(word) <= LONGEST_STORED:
+            if len(self) >= MOST_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; null counts as empty. Texts that may hold special tokens are encoded as they are."""
-        for some in batched(texts, TEXTS_AT_ONCE):
-            packed = [(text or "").encode() for text in some]
-            split = [text.lower().split() if self.by_word and b"<|" not in text else None for text in packed]
-            self._learn({word for words in split if words for word in words})
-            for text, words in zip(packed, split):
-                yield self._ids(text) if words is None else b"".join(map(self.words.__getitem__, words))
+        for text in texts:
+            packed = (text or "").encode()
+            if self.by_word and b"<|" not in packed:
+                yield b"".join(map(self.__getitem__, packed.lower().split()))
+            else:
+                yield self._ids(packed)
 
     def encode(self, text: str | None) -> bytes:
         return next(self.encode_all([text]))
