@@ -1,13 +1,14 @@
-"""Benchmark decontamination: an exact prefix filter finds short items inside long documents.
+"""Benchmark decontamination: size-partitioned MinHash containment search for short items inside long documents.
 
-How many shingles must be looked up follows from an item's size. An item with n shingles that is contained in a
-document by at least the threshold t has at most n - ceil(t * n) shingles missing there. So of any
-n - ceil(t * n) + 1 of its shingles, at least one is in the document. The item's prefix is that many of its
-smallest shingle hashes: nothing is overlooked, and a document of any length is searched with a few lookups per
-item. The pairs found are then confirmed on whole shingle sets.
+The signature of a long document says little about a short item in it. So only items have sketches, and documents are
+asked for their entries. A sketch holds the smallest of an item's shingles, in an order that is the same for all items:
+by how many documents have a shingle, then by hash. Shingles that many items or documents share thus hardly get in.
 
-The item prefixes are stored before the search, so Spark knows their size: a small set is broadcast to the
-documents' tasks, a larger one is joined by shuffle.
+Items are partitioned by size, which tells how long their sketches are and how many entries a document must have. An
+item of n shingles, contained by at least the threshold t, lacks at most n - ceil(t * n) of them there. Sketches are
+longer than this, so no item is overlooked. The pairs found are then confirmed on whole shingle sets.
+
+One pass over the documents finds which of the items' shingles each one has. All later steps read only these.
 """
 
 from __future__ import annotations
@@ -41,6 +42,28 @@ def _texts(table: DataFrame, id_col: str, text_col: str, width: int) -> DataFram
     return table.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), shingle_hashes(text, width).alias("shingles"))
 
 
+def _sketches(tests: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
+    """The sketch of each ``item``, a row for each ``shingle``, and the ``fewest`` of them that a document must have.
+
+    A partition holds items of up to twice the size. Its sketches have one entry more than its largest item may lack.
+    """
+
+    def lacking(size: Column) -> Column:
+        return size - F.ceil(size * F.lit(threshold) - F.lit(1e-9))
+
+    common = entries.groupBy("shingle").agg(F.count("*").alias("docs"))
+    ordered = tests.select("item", F.explode("item_set").alias("shingle")).join(common, "shingle", "left")
+    ordered = ordered.groupBy("item").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("docs", F.lit(0)).alias("docs"), "shingle"))).alias("ordered"))
+    size = F.size("ordered")
+    largest = F.pow(F.lit(2), F.floor(F.log2(size)) + 1) - 1
+    length = F.least(lacking(largest) + 1, size).cast("int")
+    return checkpointed(
+        ordered.select("item", (length - lacking(size)).alias("fewest"), F.explode(F.slice("ordered", F.lit(1), length)).alias("entry")).select(
+            "item", "fewest", "entry.shingle"
+        )
+    )
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -59,37 +82,26 @@ def find_leaks(
     same id are judged apart; repeated rows are reported once.
     """
     ensure_shared_dir(docs.sparkSession)
-    tests = _texts(items, item_id_col, item_text_col, width).select(
-        F.col("id").alias("item_id"), F.col("version").alias("item_version"), F.array_distinct("shingles").alias("item_set")
-    )
-    tests = tests.where(F.size("item_set") > 0).dropDuplicates(["item_id", "item_version"])
-    size = F.size("item_set")
-    lookups = (size - F.ceil(size * F.lit(threshold) - F.lit(1e-9)) + 1).cast("int")
-    prefix = F.slice(F.sort_array("item_set"), 1, lookups)
-    tests = checkpointed(tests.withColumn("prefix", prefix))
-    index = checkpointed(tests.select(F.explode("prefix").alias("shingle"), "item_id", "item_version"))
-
-    texts = _texts(docs, id_col, text_col, width)
-    hits = texts.select("id", "version", F.explode("shingles").alias("shingle")).join(index, "shingle")
-    pairs = checkpointed(hits.select("id", "version", "item_id", "item_version").distinct())
-    found = pairs.groupBy("id", "version").agg(F.count("*").alias("items")).withColumnsRenamed({"id": "found_id", "version": "found_version"})
-
-    same_text = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("version") == F.col("found_version"))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
-    suspects = rows.join(found, same_text, "left_semi").dropDuplicates(["id", "version"])
-    suspects = suspects.select("id", "version", F.array_distinct(shingle_hashes(F.col("text"), width)).alias("doc_set"))
-    pairs = pairs.withColumnsRenamed({"id": "found_id", "version": "found_version"})
-    confirmed = (
-        suspects.join(pairs, same_text)
-        .join(tests.drop("prefix"), ["item_id", "item_version"])
-        .withColumn("shared", F.size(F.array_intersect("item_set", "doc_set")))
+    tests = _texts(items, item_id_col, item_text_col, width).where(F.size("shingles") > 0).dropDuplicates(["id", "version"])
+    tests = tests.select(F.col("id").alias("item_id"), F.array_distinct("shingles").alias("item_set"))
+    tests = checkpointed(tests.withColumn("item", F.monotonically_increasing_id()))
+    wanted = checkpointed(tests.select(F.explode("item_set").alias("shingle")).distinct())
+
+    present = _texts(docs, id_col, text_col, width).select("id", "version", F.explode("shingles").alias("shingle")).join(wanted, "shingle")
+    present = present.groupBy("id", "version").agg(F.collect_set("shingle").alias("present"))
+    present = checkpointed(present.withColumn("doc", F.monotonically_increasing_id()))
+    entries = present.select("doc", F.explode("present").alias("shingle"))
+
+    pairs = entries.join(_sketches(tests, entries, threshold), "shingle").groupBy("doc", "item").agg(F.count("*").alias("hits"), F.first("fewest").alias("fewest"))
+    return (
+        pairs.where("hits >= fewest")
+        .join(present, "doc")
+        .join(tests, "item")
+        .withColumn("shared", F.size(F.array_intersect("item_set", "present")))
         .withColumn("containment", F.col("shared") / F.size("item_set"))
         .where(F.col("containment") >= threshold - 1e-9)
-    )
-    best = F.max(F.struct("containment", "shared", F.size("item_set").alias("size"))).alias("best")
-    return (
-        confirmed.groupBy(F.col("id").alias("doc_id"), "item_id", F.col("version").alias("text_hash"))
-        .agg(best)
+        .groupBy(F.col("id").alias("doc_id"), "item_id", F.col("version").alias("text_hash"))
+        .agg(F.max(F.struct("containment", "shared", F.size("item_set").alias("size"))).alias("best"))
         .select("doc_id", "item_id", "best.shared", F.col("best.size").alias("item_shingles"), "best.containment", "text_hash")
     )
 
@@ -102,6 +114,6 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents that contain no test item, with all their columns."""
     found = find_leaks(docs, items, id_col=id_col, **options)
-    leaked = found.select(F.col("doc_id").alias("_leaked_id"), F.col("text_hash").alias("_leaked_text")).distinct()
-    text = F.col(options.get("text_col", "text"))
-    return docs.join(leaked, F.col(id_col).eqNullSafe(F.col("_leaked_id")) & (F.xxhash64(text) == F.col("_leaked_text")), "left_anti")
+    leaked = found.select("doc_id", "text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(options.get("text_col", "text")).alias("version"))
+    return rows.join(leaked, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("version") == F.col("text_hash")), "left_anti").select("row.*")

@@ -80,11 +80,8 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def keep_distinct_texts(docs: DataFrame, keep: str = "smallest", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of every distinct text, with all its columns."""
     kept = exact_duplicates(docs, keep, id_col=id_col, text_col=text_col).where("kept")
-    kept = kept.select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text")).distinct()
-    key = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
-    return (
-        docs.withColumn("_text_sha256", key)
-        .join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")) & (F.col("_text_sha256") == F.col("_kept_text")), "left_semi")
-        .dropDuplicates([id_col, "_text_sha256"])
-        .select(*docs.columns)
-    )
+    kept = kept.select("doc_id", "text_sha256").distinct()
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), digest.alias("digest"))
+    rows = rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256")), "left_semi")
+    return rows.dropDuplicates(["id", "digest"]).select("row.*")

@@ -27,8 +27,10 @@ from marketlake.sources.tables import table_path
 GRAM_BITS = 15
 GRAMS = 1 << GRAM_BITS
 PER_LANGUAGE = 300
+SPARE = 4
 LANDMARKS = 64
 RIDGE = 0.01
+LEAST_SIMILAR = 0.1
 UNKNOWN = "und"
 BATCH = 128
 
@@ -59,21 +61,22 @@ class LanguageModel:
     landmarks: np.ndarray
     weights: np.ndarray
 
-    def scores(self, present: np.ndarray) -> np.ndarray:
-        """Scores from 0 to 1 of each language for rows of n-gram presence."""
+    def scores(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores from 0 to 1 of each language for rows of n-gram presence, and their similarity to the nearest landmark."""
         similar = (present.astype(np.float32) @ self.landmarks) / np.sqrt(np.maximum(present.sum(axis=1), 1))[:, None]
-        similar = np.hstack([similar, np.ones((len(present), 1), np.float32)])
-        return np.clip((similar @ self.weights + 1) / 2, 0, 1)
+        features = np.hstack([similar, np.ones((len(present), 1), np.float32)])
+        return np.clip((features @ self.weights + 1) / 2, 0, 1), similar.max(axis=1)
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        languages, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
+        """Language, score and similarity to the nearest landmark of each text."""
+        languages, scores, nearest = [UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
         known = [at for at, text in enumerate(texts) if has_letter(text)] if self.languages else []
         for start in range(0, len(known), BATCH):
             places = known[start : start + BATCH]
-            found = self.scores(np.stack([gram_presence(texts[at]) for at in places]))
-            for at, row in zip(places, found):
-                languages[at], scores[at] = self.languages[int(row.argmax())], float(row.max())
-        return languages, scores
+            found, similar = self.scores(np.stack([gram_presence(texts[at]) for at in places]))
+            for at, row, similarity in zip(places, found, similar.tolist()):
+                languages[at], scores[at], nearest[at] = self.languages[int(row.argmax())], float(row.max()), similarity
+        return languages, scores, nearest
 
 
 def fit(present: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
@@ -104,10 +107,16 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE, **options) -> L
             bits = [np.packbits(gram_presence(text.as_py())).tobytes() for text in batch["text"]]
             yield pa.record_batch({"lang": batch["lang"], "bits": pa.array(bits, pa.binary())})
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "doc_id")
+    # Of each language, the rows with the smallest digests are taken. Only those below a digest that leaves a few times as
+    # many are ranked, so what one task ranks doesn't grow with the corpus.
+    usable = labelled.select("doc_id", "text", "lang", F.xxhash64("doc_id", "text").alias("digest")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    )
+    lowest = usable.groupBy("lang").agg((F.lit(SPARE * per_language * 2.0**64) / F.count("*") - 2.0**63).alias("below"))
+    order = Window.partitionBy("lang").orderBy("digest", "doc_id")
     sample = (
-        labelled.select("doc_id", "text", "lang")
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        usable.join(lowest, "lang")
+        .where(F.col("digest").cast("double") <= F.col("below"))
         .withColumn("turn", F.row_number().over(order))
         .where(F.col("turn") <= per_language)
     )
@@ -118,13 +127,12 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE, **options) -> L
 
 
 def predicted_language(model: LanguageModel, text: Column, spark: SparkSession) -> Column:
-    """A struct of ``lang_pred`` and ``score``; null texts and texts without letters are ``und`` with score 0."""
+    """A struct of ``lang_pred``, ``score`` and ``similarity``; null texts and texts without letters are ``und`` with 0 and 0."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, similarity double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        languages, scores = shared.value.predict(texts.tolist())
-        return pd.DataFrame({"lang_pred": languages, "score": scores})
+        return pd.DataFrame(dict(zip(("lang_pred", "score", "similarity"), shared.value.predict(texts.tolist()))))
 
     return predict(text)
 
@@ -133,7 +141,8 @@ def identify_languages(docs: DataFrame, fold: int = 2, folds: int = 4, **options
     """``doc_id``, ``held_out``, ``lang_pred``, ``score`` for every document.
 
     Documents whose id falls in ``fold`` of ``folds``, by the checksum of the id as text, are held out of the
-    training; predictions use the text alone.
+    training; predictions use the text alone. Repeated rows get the same prediction; of equally good languages the
+    first in alphabetical order is taken.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
     model = train(docs.where(~held_out), **options)
@@ -147,8 +156,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify_languages(spark.read.parquet(table_path(tables_dir, "documents")))
 
 
-def keep_known_languages(docs: DataFrame, least_score: float = 0.0, **options) -> DataFrame:
-    """The documents whose language is recognised with at least ``least_score``, with all their columns.
+def keep_known_languages(docs: DataFrame, least_similar: float = LEAST_SIMILAR, **options) -> DataFrame:
+    """The documents in a language that the labelled ones have, with all their columns.
+
+    A text without letters, or whose kernel value with every landmark is below ``least_similar``, is in none of them.
 
     Where no document has a language to learn from, all texts with a letter are kept.
     """
@@ -156,5 +167,5 @@ def keep_known_languages(docs: DataFrame, least_score: float = 0.0, **options) -
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = predicted_language(model, F.col("text"), docs.sparkSession)
-    judged = docs.withColumn("_found", found)
-    return judged.where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= least_score)).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), found.alias("found"))
+    return rows.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.similarity") >= least_similar)).select("row.*")

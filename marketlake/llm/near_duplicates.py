@@ -29,6 +29,7 @@ from marketlake.sources.tables import checkpointed, table_path
 
 BATCHES = 4
 BLOCK_NODES = 1500
+BLOCK_SHINGLES = 4_000_000
 
 
 def text_key(text: Column) -> Column:
@@ -191,11 +192,12 @@ def near_duplicates(
     groups = connected_components(links)
 
     labelled = members.where("nodes > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = labelled.join(signed.groupBy("node").agg(F.max("n_shingles").alias("n_shingles")), "node")
     unsettled = (
         labelled.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"), F.sum("n_shingles").alias("all_shingles"))
         .where("low <> high")
-        .select("bucket", F.ceil(F.col("size") / BLOCK_NODES).cast("int").alias("blocks"))
+        .select("bucket", F.ceil(F.greatest(F.col("size") / BLOCK_NODES, F.col("all_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     )
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     blocks = (
@@ -236,6 +238,6 @@ def keep_one_of_each_group(docs: DataFrame, **options) -> DataFrame:
     """The documents without near duplicates, and of every group the one with the smallest id."""
     id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
     dropped = near_duplicates(docs, **options).where("not kept")
-    dropped = dropped.select(F.col("doc_id").alias("_dropped_id"), F.unhex("text_md5").alias("_dropped_text")).distinct()
-    same = F.col(id_col).eqNullSafe(F.col("_dropped_id")) & (text_key(F.col(text_col)) == F.col("_dropped_text"))
-    return docs.join(dropped, same, "left_anti")
+    dropped = dropped.select("doc_id", F.unhex("text_md5").alias("md5")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("node"))
+    return rows.join(dropped, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("node") == F.col("md5")), "left_anti").select("row.*")

@@ -133,6 +133,24 @@ def test_leaks_match_brute_force(spark, corpus):
     assert clean.count() == len(rows) - sum((d, t) in {(r[0], r[1]) for r in rows if any((r[0], i) in expected for i, _ in items)} for d, t, _ in rows)
 
 
+def test_items_with_a_shared_opening_are_no_leaks(spark):
+    rng = random.Random(9)
+    opening = " ".join(_sentence(rng, 14))
+    items = [(n, f"{opening} {' '.join(_sentence(rng, 16))}") for n in range(300)]
+    docs = [(n, f"{' '.join(_sentence(rng, 40))} {opening} {' '.join(_sentence(rng, 40))}", "en") for n in range(300)]
+    docs.append((999, f"{opening} {items[7][1]} more", "en"))
+    items = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, DOCS), items)
+    assert [(r.doc_id, r.item_id, r.containment) for r in found.collect()] == [(999, 7, 1.0)]
+
+
+def test_sketches_leave_common_shingles_out(spark):
+    tests = spark.createDataFrame([(item, [*range(10), *range(100 * item, 100 * item + 20)]) for item in range(1, 9)], "item long, item_set array<long>")
+    entries = spark.createDataFrame([(doc, shingle) for doc in range(50) for shingle in range(10)], "doc long, shingle long")
+    sketches = decontamination._sketches(tests, entries, 0.8).collect()
+    assert Counter(r.item for r in sketches) == dict.fromkeys(range(1, 9), 7) and all(r.shingle >= 100 and r.fewest == 1 for r in sketches)
+
+
 def test_token_shards_round_trip(corpus, monkeypatch, tmp_path, spark):
     docs, rows = corpus
     tokenizer = tokens.TokenEncoder(tokens.default_tokenizer()).tokenizer
@@ -241,6 +259,23 @@ def test_main_text_of_made_up_pages(spark):
     assert found[200, None].text == "" and found[200, "x"].text == "plain" and found[200, "x"].n_chars == 5
 
 
+def test_texts_in_other_languages_are_rejected(spark):
+    rng = random.Random(2)
+    rows = [(n, " ".join("".join(rng.choices(["ka", "to", "mi", "ru", "sen"], k=3)) for _ in range(rng.randint(2, 40))), "aa") for n in range(60)]
+    rows += [(100, "Η γρήγορη καφέ αλεπού πηδάει πάνω από το τεμπέλικο σκυλί", None), (101, "Быстрая лиса прыгает", None), (102, "katomi ruka", None), (103, "7", "aa")]
+    kept = {row.doc_id for row in language_id.keep_known_languages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == {*range(60), 102}
+
+
+def test_sample_is_that_of_a_full_ranking(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "concat('w', id) as text", "if(id % 10 = 0, 'bb', 'aa') as lang")
+    model = language_id.train(docs, per_language=20)
+    ranked = docs.selectExpr("*", "row_number() over (partition by lang order by xxhash64(doc_id, text)) as n").where("n <= 20").collect()
+    ranked = sorted((row.lang, np.packbits(language_id.gram_presence(row.text)).tobytes()) for row in ranked)
+    present = np.array([np.unpackbits(np.frombuffer(bits, np.uint8)) for _, bits in ranked], bool)
+    assert np.allclose(model.weights, language_id.fit(present, [lang for lang, _ in ranked]).weights)
+
+
 def test_texts_are_kept_where_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "слова", None), (3, "12 !", None), (4, None, None)], DOCS)
     assert {row.doc_id for row in language_id.keep_known_languages(docs).collect()} == {1, 2}
@@ -406,9 +441,14 @@ def test_empty_tables_give_empty_results(spark, empty):
 
 def test_extra_columns_with_working_names_do_no_harm(corpus):
     docs, rows = corpus
-    for name in ("node", "run", "row", "part", "shard", "version", "id", "digest", "length", "bucket", "turn"):
+    names = "node run row part shard version id digest length bucket turn found _found _text_sha256 _kept_id _dropped_id _leaked_id md5 text_hash score"
+    for name in names.split():
         docs = docs.withColumn(name, F.lit("x"))
     assert exact_duplicates.keep_distinct_texts(docs).columns == docs.columns
     assert near_duplicates.keep_one_of_each_group(docs).columns == docs.columns
     assert language_id.keep_known_languages(docs).columns == docs.columns
+    items = docs.limit(1).selectExpr("1L as item_id", "text")
+    assert decontamination.drop_leaks(docs, items).columns == docs.columns
+    for kept in (exact_duplicates.keep_distinct_texts(docs), near_duplicates.keep_one_of_each_group(docs), language_id.keep_known_languages(docs)):
+        assert {tuple(row[name] for name in names.split()) for row in kept.collect()} == {("x",) * len(names.split())}
     assert sharding.assign_shards(docs).count() == packing.pack_documents(docs).where("piece = 0").count() == len(rows)
