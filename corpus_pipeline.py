@@ -19,7 +19,7 @@ from marketlake.sources.tables import checkpointed, table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Reject documents that are in no language: null texts and texts without a letter."""
+    """Reject documents in none of the labelled languages, among them null texts and texts without a letter."""
     return keep_known_languages(docs)
 
 
