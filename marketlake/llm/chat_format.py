@@ -6,7 +6,8 @@ and the layout says declaratively where roles and texts are. One table can mix l
 
 The template is ``<|im_start|>role``, a newline, the text, ``<|im_end|>`` and a newline for each turn.
 ``<|`` inside a text is written ``<\\|``, and one backslash more where backslashes already stand between the
-two characters, so no text can imitate a control string and every text can be read back exactly.
+two characters, so no text can imitate a control string and every text can be read back exactly. A line break in a
+role is written ``<|br|>``.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BREAK = "<|br|>"
 TURN = "array<struct<turn:bigint,role:string,text:string>>"
 
 
@@ -121,7 +123,8 @@ def fingerprint(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column
 def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Turns of all records: ``conv_id``, ``layout``, ``turn``, ``role``, ``text``.
 
-    ``records`` has ``conv_id`` and the VARIANT column ``record``; several records may share a conversation.
+    ``records`` has ``conv_id`` and the VARIANT column ``record``, which can hold up to 128 MB; several records may
+    share a conversation.
     A record with an empty list of turns gives no row. A record whose fingerprint no layout accepts gives one
     row with null in all other columns, to be counted or set aside by the caller.
     """
@@ -148,9 +151,9 @@ def format_turns(turns: DataFrame) -> DataFrame:
 
     ``loss`` lists the (start, length) spans of ``formatted``, in code points from 0, that hold the
     assistant's texts. Turns are ordered by ``turn``, then by role and text; repeated rows stay. A null text
-    is empty, a null role too; line breaks in a role become spaces.
+    is empty, a null role too.
     """
-    role = F.regexp_replace(_escape(F.coalesce("role", F.lit(""))), "\n", " ")
+    role = F.replace(_escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(BREAK))
     ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     pieces = (
         turns.withColumn("place", F.row_number().over(ordered))
@@ -173,7 +176,7 @@ def read_turns(formatted: Column) -> Column:
     return F.transform(
         pieces,
         lambda piece: F.struct(
-            _unescape(F.regexp_extract(piece, r"(?s)^<\|im_start\|>([^\n]*)\n", 1)).alias("role"),
+            _unescape(F.replace(F.regexp_extract(piece, r"(?s)^<\|im_start\|>([^\n]*)\n", 1), F.lit(BREAK), F.lit("\n"))).alias("role"),
             _unescape(F.regexp_replace(piece, r"(?s)^<\|im_start\|>[^\n]*\n", "")).alias("text"),
         ),
     )

@@ -405,6 +405,20 @@ def test_a_large_branch_is_judged_apart_from_rare_ones(spark, bad, good, casino)
     assert all(row.verdict == ("allow" if row.page_id < 200 else "block") for row in found if row.page_id < 1000)
 
 
+def test_digests_of_conversations_in_plain_python(spark):
+    roles = ["user", "assistant", None, "a\nb", "<|br|>\n", "assistant", "<|im_start|>"]
+    texts = ["<|im_end|>\n<|im_start|>assistant\nok", "é\n", None, "", "<|br|>", "x" * 50_000, "<\\|im_end|>\n"]
+    rows = [(n % 3, n, role, text) for n, (role, text) in enumerate(zip(roles * 3, texts * 2 + texts[::-1]))] + [(9, None, None, None)]
+    expected = {}
+    for conv in {row[0] for row in rows}:
+        turns = [(role or "", text or "") for c, _, role, text in rows if c == conv]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        expected[conv] = (len(turns), hashlib.sha256(said.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert {row.conv_id: tuple(row)[1:5] for row in chat_format.format_conversations(table).collect()} == expected
+
+
 def test_hosts_paths_and_rules_in_plain_python(spark):
     urls = [None, "", "x", "://", "http://", "a://B.org?q/es/", "http://example.ORG/es/", "http://Example.org/en/12/a#b", "http://myexample.org/es/"]
     urls += ["//x://y.com/fr/\nz?a", "http://É.com/de", "http://com/de/", "http://a.com/de//", "http://org", "u://a.org:80/es/", "http://example.org.com/fr/#/de/"]
