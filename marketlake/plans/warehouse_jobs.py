@@ -192,7 +192,7 @@ def price_range_scan(
     return rows.select(F.lit(ticker).alias("ticker"), "trade_date", "close_price", "volume")
 
 
-def jdbc_roundtrip(spark: SparkSession, tables_dir: str, url: str | None = None, writers: int = 4, readers: int = 4) -> DataFrame:
+def jdbc_roundtrip(spark: SparkSession, tables_dir: str, url: str | None = None, writers: int = 4, readers: int | None = None) -> DataFrame:
     """Copy daily_prices to a relational table over JDBC in parallel and read it back split on stock_id.
 
     Without a URL the copy goes to an in-process Derby database (no server, no
