@@ -22,7 +22,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.sources.tables import table_path
+from marketlake.session import ensure_shared_dir
+from marketlake.sources.tables import checkpointed, table_path
 
 GRAM_BITS = 15
 GRAMS = 1 << GRAM_BITS
@@ -107,12 +108,14 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE, **options) -> L
             bits = [np.packbits(gram_presence(text.as_py())).tobytes() for text in batch["text"]]
             yield pa.record_batch({"lang": batch["lang"], "bits": pa.array(bits, pa.binary())})
 
+    ensure_shared_dir(labelled.sparkSession)
     # Of each language, the rows with the smallest digests are taken. Only those below a digest that leaves a few times as
     # many are ranked, so what one task ranks doesn't grow with the corpus.
     usable = labelled.select("doc_id", "text", "lang", F.xxhash64("doc_id", "text").alias("digest")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     lowest = usable.groupBy("lang").agg((F.lit(SPARE * per_language * 2.0**64) / F.count("*") - 2.0**63).alias("below"))
+    lowest = checkpointed(lowest)  # a stored table's size is known, so Spark sends the few limits to the texts and not the texts to them
     order = Window.partitionBy("lang").orderBy("digest", "doc_id")
     sample = (
         usable.join(lowest, "lang")
