@@ -7,11 +7,14 @@ rewrites the same output instead of adding to it:
 
 * ``price_ingest`` appends to daily_prices; a replayed batch finds its keys
   already stored and adds nothing.
-* ``latest_bars`` and ``feed_health`` keep streaming aggregates (state in the
-  checkpoint) and write each batch's full result as a snapshot folder
-  ``epoch=<batch id>``; readers take the newest snapshot.
-* ``volume_alerts`` keeps its own copy of the appended rows and re-scores only
-  the stocks a batch touches, from the earliest date it changed onwards.
+* ``latest_bars`` keeps a streaming aggregate (state in the checkpoint) and
+  writes each batch's full result as a snapshot folder ``epoch=<batch id>``;
+  readers take the newest snapshot.
+* ``feed_health`` writes only each batch's own counts per file; readers add
+  them up with ``read_feed_health``.
+* ``volume_alerts`` keeps its own copy of the appended rows in buckets of
+  stocks. It reads back only the buckets a batch touches and re-scores only
+  the touched stocks, from the earliest date that changed onwards.
 
 Row frames ("the 30 rows before") are not supported on streams, which is why
 the alert stream recomputes affected series with batch windows per micro-batch.
@@ -37,6 +40,12 @@ from marketlake.sources.warehouse import Warehouse
 
 BatchHook = Callable[[int], None]
 
+FILE_COUNTS = "ticker string, landing_day date, landed_file string, rows bigint, bad_close_rows bigint"
+
+#: Folders over which the alert stream spreads its stocks. Stored rows stay in the folder they were written to, so a
+#: stream whose number changes has to start again with a new checkpoint and state folder.
+STOCK_BUCKETS = 64
+
 
 class Snapshots:
     """A table kept as one folder per batch id; the newest folder is the current table.
@@ -160,22 +169,35 @@ def latest_bars(
 
 
 def feed_health(
-    spark: SparkSession, landing_dir: str, out: Snapshots, checkpoint: str, max_files_per_trigger: int = 1, after_batch: BatchHook | None = None
+    spark: SparkSession, landing_dir: str, counts_dir: str, checkpoint: str, max_files_per_trigger: int = 1, after_batch: BatchHook | None = None
 ) -> StreamingQuery:
-    """Running per ticker and landing day (UTC) counts of rows, bad closes and distinct files; no row is dropped."""
-    feed = _feed_stream(spark, landing_dir, max_files_per_trigger)
-    health = feed.withColumn("landing_day", utc_day("landed_at")).groupBy("ticker", "landing_day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(is_bad_close("close")).alias("bad_close_rows"),
-        F.collect_set("landed_file").alias("_files"),
-    )
+    """Count the rows and bad closes of every ticker, landing day (UTC) and file; no row is dropped for lateness.
+
+    A batch costs only its own rows: it adds its counts as one folder, which a replay rewrites.
+    """
 
     def each(batch: DataFrame, epoch: int) -> None:
-        out.write(epoch, batch.select("ticker", "landing_day", "rows", "bad_close_rows", F.size("_files").cast("long").alias("files")))
+        counts = batch.groupBy("ticker", utc_day("landed_at").alias("landing_day"), "landed_file").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(is_bad_close("close")).alias("bad_close_rows")
+        )
+        counts.write.mode("overwrite").parquet(f"{counts_dir.rstrip('/')}/epoch={epoch}")
         if after_batch is not None:
             after_batch(epoch)
 
-    return _run(health.writeStream.outputMode("complete").foreachBatch(each), checkpoint)
+    return _run(_feed_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(each), checkpoint)
+
+
+def read_feed_health(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """Rows, bad closes and distinct files per ticker and landing day, over all batches that ``feed_health`` has counted.
+
+    One file's rows may arrive in several batches, so counts are first added up per file.
+    """
+    per_file = spark.read.schema(FILE_COUNTS).parquet(counts_dir).groupBy("ticker", "landing_day", "landed_file").agg(
+        F.sum("rows").alias("rows"), F.sum("bad_close_rows").alias("bad_close_rows")
+    )
+    return per_file.groupBy("ticker", "landing_day").agg(
+        F.sum("rows").alias("rows"), F.sum("bad_close_rows").alias("bad_close_rows"), F.count("landed_file").alias("files")
+    )
 
 
 # --------------------------------------------------------------------------- volume alerts
@@ -196,6 +218,13 @@ def rescore(prices: DataFrame, stocks: DataFrame, touched: DataFrame, rows: int
     return scored.where((F.col("trade_date") >= F.col("_from")) & (F.col("volume_ratio") > F.lit(Decimal("3.00")))).select("stock_id", *VOLUME_COLUMNS)
 
 
+def stored_series(spark: SparkSession, seen: str, rows: DataFrame) -> DataFrame:
+    """All volumes stored so far in the buckets of ``rows``; other buckets' folders are not read."""
+    buckets = [r["bucket"] for r in rows.select("bucket").distinct().collect()]  # at most STOCK_BUCKETS numbers
+    stored = spark.read.schema("stock_id bigint, trade_date date, volume bigint, bucket int").parquet(seen)
+    return stored.where(F.col("bucket").isin(buckets))
+
+
 def volume_alerts(
     spark: SparkSession,
     prices_landing: str,
@@ -208,13 +237,15 @@ def volume_alerts(
 ) -> StreamingQuery:
     """Keep the set of volume alerts equal to the batch query over all rows appended so far."""
     seen = f"{state_dir.rstrip('/')}/prices"
+    bucket = F.pmod(F.hash("stock_id"), F.lit(STOCK_BUCKETS)).alias("bucket")
     stream = spark.readStream.schema(DAILY_PRICES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(prices_landing)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{seen}/epoch={epoch}")
-        so_far = spark.read.schema(DAILY_PRICES).parquet(seen)
-        touched = batch.where(F.col("stock_id").isNotNull()).groupBy("stock_id").agg(F.min("trade_date").alias("_from"))
-        fresh = rescore(so_far, stocks, touched)
+        # Rows without a stock never match one. Spark evens out the buckets' sizes, so that each gets few files.
+        rows = batch.where(F.col("stock_id").isNotNull()).select("stock_id", "trade_date", "volume", bucket)
+        rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{seen}/epoch={epoch}")
+        touched = rows.groupBy("stock_id").agg(F.min("trade_date").alias("_from"))
+        fresh = rescore(stored_series(spark, seen, rows), stocks, touched)
         # A replayed batch finds its own snapshot already there: it must build on the one before.
         previous = out.latest_epoch(below=epoch)
         if previous is not None:
