@@ -178,7 +178,9 @@ def sector_period_return(prices: DataFrame, stocks: DataFrame, sectors: DataFram
         F.sum("ret").alias("_sum"), F.count("ret").alias("num_stocks")
     )
     units = F.col("_sum").cast("decimal(33,18)") * F.lit(Decimal(10**4))
-    mean_cents = rounded_div(F.round(units * F.lit(Decimal(10**14)), 0).cast("decimal(38,0)"), F.col("num_stocks") * F.lit(10**16))
+    # As a long, the divisor would overflow in sectors of more than 922 stocks.
+    divisor = F.col("num_stocks").cast("decimal(20,0)") * F.lit(Decimal(10**16))
+    mean_cents = rounded_div(F.round(units * F.lit(Decimal(10**14)), 0).cast("decimal(38,0)"), divisor)
     return per_sector.select("sector_name", scaled(mean_cents, 2, "decimal(20,2)").alias("avg_return_pct"), "num_stocks")
 
 

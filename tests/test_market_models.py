@@ -173,6 +173,15 @@ def test_sector_return_at_an_exact_tie_rounds_away_from_zero(spark):
     assert [(r.avg_return_pct, r.num_stocks) for r in found] == [(Decimal("0.01"), 3)]
 
 
+def test_sector_return_of_a_thousand_stocks(spark):
+    from marketlake.operators.analytics import sector_period_return
+
+    prices = _prices_frame(spark, {n: [100.0, 100.0 + n % 2] for n in range(1000)})
+    stocks = _stocks_frame(spark, {n: (f"T{n}", 1) for n in range(1000)})
+    found = sector_period_return(prices, stocks, spark.createDataFrame([(1, "One", None)], SECTORS)).collect()
+    assert [(r.avg_return_pct, r.num_stocks) for r in found] == [(Decimal("0.50"), 1000)]
+
+
 def test_long_chain_is_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)], "a long, b long")
     found = MM.connected_components(links).collect()
