@@ -15,6 +15,7 @@ before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ from marketlake.schemas import REQUIRED_FEED_COLUMNS, VENDOR_COLUMNS
 ARRIVAL = ["landed_at", "landed_file", "row_in_file"]
 BAR_VALUES = ["open", "high", "low", "close", "volume"]
 
+#: Feed rows that one task compares when whole rows are grouped.
+ROWS_PER_TASK = 250_000
+
 
 def arrival() -> Column:
     """Arrival order as one comparable struct."""
@@ -183,8 +187,15 @@ def coerce_numeric(feed: DataFrame) -> DataFrame:
 
 
 def duplicate_feed_rows(feed: DataFrame) -> DataFrame:
-    """Groups of feed rows identical in every column (NaN equal to NaN, NULL to NULL)."""
-    groups = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    """Groups of feed rows identical in every column (NaN equal to NaN, NULL to NULL).
+
+    Nearly every row is a group of its own, so a task holds about as many groups as it gets rows. The number of
+    partitions therefore follows the number of rows, which keeps a task's memory the same for any feed.
+    """
+    parts = ceil(feed.count() / ROWS_PER_TASK) or 1
+    # Copies agree in these columns too, so Spark groups the rows where they are.
+    dealt = feed.repartition(parts, "landed_file", "row_in_file")
+    groups = dealt.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     return groups.select("ticker", "bar_date", "landed_file", "row_in_file", "copies")
 
 

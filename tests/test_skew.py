@@ -63,3 +63,18 @@ def test_late_bars_under_skew_matches_reference(spark, skewed_tables):
     ok, why = rows_equal(got, duck(skewed_tables).execute(LATE_BARS).fetchall())
     assert ok, why
     assert any(r[0] == "HOT" for r in got)
+
+
+def test_copies_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    import datetime as dt
+
+    from marketlake.operators import feed
+    from marketlake.schemas import BAR_FEED
+
+    monkeypatch.setattr(feed, "ROWS_PER_TASK", 50)
+    landed = dt.datetime(2024, 7, 1, 20)
+    # Made-up bars; every tenth comes twice, with values that a plain comparison finds unequal.
+    bars = [("AAA", None, float("nan"), None, 1.0, 1.0, 5.0, 0.0, 0.0, f"file {n}", n, landed) for n in range(400)]
+    found = feed.duplicate_feed_rows(spark.createDataFrame(bars + bars[::10], BAR_FEED))
+    assert sorted((r.row_in_file, r.copies) for r in found.collect()) == [(n, 2) for n in range(0, 400, 10)]
+    assert found.rdd.getNumPartitions() == 9
