@@ -99,6 +99,21 @@ def test_correlated_groups_match_brute_force(spark, blocks):
     assert got, "the made-up series should contain linked stocks"
 
 
+def test_correlation_links_move_each_return_once(spark, capsys):
+    rng = np.random.default_rng(5)
+    names = {s: f"T{s:02d}" for s in range(1, 13)}
+    closes = {s: _walk(rng.normal(0, 0.02, 80)) for s in names}
+    stocks = _stocks_frame(spark, {s: (n, None) for s, n in names.items()})
+    rets = MM.daily_returns(_prices_frame(spark, closes), stocks)
+    stored = MM.packed_returns(rets, blocks=5).collect()
+    assert sorted(t for row in stored for t in row.tickers) == sorted(names.values())
+    assert sum(np.count_nonzero(~np.isnan(np.frombuffer(row.returns))) for row in stored) == rets.count()
+    capsys.readouterr()
+    MM.correlation_links(rets, blocks=5).explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_sector_inference_held_out_accuracy(spark):
     rng = np.random.default_rng(11)
     days = 150
