@@ -23,6 +23,7 @@ of *bundled* files say themselves where they came from, in the columns ``landed_
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,6 +47,8 @@ VENDOR_FILE = T.StructType(
 )
 
 FORMATS = ("json", "csv", "parquet")
+#: Tasks that share the listing of a landing folder.
+LISTING_TASKS = 200
 TICKER = T.StructField("ticker", T.StringType())
 DELIVERY = [
     T.StructField("landed_at", T.TimestampType()),
@@ -66,12 +69,28 @@ def landed_time(path: F.Column, modified: F.Column) -> F.Column:
     return F.when(stamp != "", parsed).otherwise(modified)
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession):
+    """Let a task list many folders: by default Spark starts a task for nearly every ticker's folder."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(LISTING_TASKS))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def _read_format(spark: SparkSession, root: str, fmt: str, by_name: bool, bundled: bool) -> DataFrame:
     schema = T.StructType([*VENDOR_FILE.fields, *(DELIVERY if bundled else []), TICKER])
     reader = spark.read.schema(schema).option("basePath", root).option("header", "true")
     if by_name:
         reader = reader.option("pathGlobFilter", f"*.{fmt}")
-    raw = reader.format(fmt).load(root)
+    with _few_listing_tasks(spark):
+        raw = reader.format(fmt).load(root)
     bars = [
         F.col("ticker"),
         F.col("Date").alias("bar_date"),

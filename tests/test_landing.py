@@ -12,7 +12,7 @@ import pytest
 from marketlake.operators import feed as FD
 from marketlake.plans import price_load
 from marketlake.sources.landing import read_landed_bars, ticker_history
-from marketlake.sources.tables import new_run_dir
+from marketlake.sources.tables import checkpointed, new_run_dir
 from marketlake.sources.warehouse import Warehouse
 
 # Made-up vendor history files for two made-up tickers.
@@ -119,6 +119,20 @@ def test_load_of_files_equals_load_of_the_feed(spark, deliveries, bundled):
     assert loads[0] == loads[1]
 
 
+def test_load_of_files_keeps_the_rows_of_its_lookback_only(spark, bundled, monkeypatch):
+    kept = []
+    monkeypatch.setattr(price_load, "checkpointed", lambda rows: kept.append(checkpointed(rows)) or kept[-1])
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(listing, None)
+    warehouse = Warehouse(spark, new_run_dir(spark, "test"))
+    warehouse.append("stocks", spark.createDataFrame([(1, "0700")], "stock_id long, ticker string"))
+    requests = spark.createDataFrame([("0700",)], "ticker string")
+    run = price_load.load_landed_files(spark, warehouse, bundled, requests, bundled=True, period="1mo", as_of=dt.date(2024, 3, 2))
+    assert {row.bar_date[:10] for row in kept[0].collect()} == {"2024-03-01", "2024-03-02"}
+    assert run.inserted.count() == 2
+    assert spark.conf.get(listing, None) == before
+
+
 @pytest.fixture(scope="module")
 def history(spark, landing):
     return ticker_history(spark, landing, "AAA", "5d", dt.date(2024, 3, 5))
