@@ -111,10 +111,13 @@ def ingest_batch(batch: DataFrame, warehouse: Warehouse, max_volume_digits: int
     rows = batch.withColumn("trade_date", local_date("bar_date")).join(stocks, "ticker")
     storable = rows.where(~IG.row_is_invalid(max_volume_digits))
     # Only stored keys of the batch's own dates can clash; the date bounds reach the scan.
-    span = storable.agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last")).first()
+    span = storable.agg(
+        F.min("trade_date").alias("first"), F.max("trade_date").alias("last"), F.count_if(F.col("stock_id").isNull()).alias("without_id")
+    ).first()
     if span["first"] is None:
         return
-    winners = IG.first_write_wins(IG.coerced(storable))
+    # Storable rows have a date, so only a stock without an id leaves a NULL in a key.
+    winners = IG.first_write_wins(IG.coerced(storable), whole_keys=span["without_id"] == 0)
     stored = IG.stored_keys(warehouse.table("daily_prices"), None, None)
     new = IG.skip_stored(winners, stored.where(F.col("trade_date").between(span["first"], span["last"])))
     base_id = warehouse.max_id("daily_prices", "price_id")

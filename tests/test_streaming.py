@@ -43,6 +43,28 @@ def test_replayed_batch_adds_nothing(spark):
     assert len(ids) == len(set(ids)) == 3
 
 
+def test_batch_is_read_once_for_its_dates_and_once_for_its_rows(spark):
+    wh, read = _warehouse(spark), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    bars = _feed(spark, [("AAA", f"2024-07-0{day} 00:00:00-04:00", 10.0, "a", day) for day in (1, 2, 3)])
+    S.ingest_batch(spark.createDataFrame(bars.rdd.map(counted), BAR_FEED, verifySchema=False), wh)
+    assert wh.table("daily_prices").count() == 3
+    assert read.value == 2 * 3
+
+
+def test_bars_of_a_stock_without_id_are_all_stored(spark):
+    wh = _warehouse(spark)
+    wh.overwrite("stocks", spark.createDataFrame([(n, t, "Made-up Co", None, "USA", True, None) for n, t in ((1, "AAA"), (None, "BBB"))], SCHEMAS["stocks"]))
+    day = "2024-07-01 00:00:00-04:00"
+    S.ingest_batch(_feed(spark, [(ticker, day, price, "a", minute) for ticker in ("AAA", "BBB") for minute, price in enumerate((10.0, 11.0))]), wh)
+    stored = [(r.stock_id, float(r.close_price)) for r in wh.table("daily_prices").collect()]
+    assert sorted(stored, key=str) == [(1, 10.0), (None, 10.0), (None, 11.0)]
+
+
 def test_stream_restart_continues_from_checkpoint(spark):
     wh = _warehouse(spark)
     landing = tempfile.mkdtemp(prefix="landing-")
